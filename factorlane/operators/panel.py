@@ -185,3 +185,34 @@ def align_volumes(prices: DataFrame, volumes: DataFrame, universe: DataFrame) ->
 def sessions(panel: DataFrame) -> DataFrame:
     """Distinct ``(date, session)`` of a panel: the trading calendar."""
     return panel.select("date", "session").distinct()
+
+
+class ResearchPanel:
+    """The panel with its calendar and kept tickers, built once and shared.
+
+    ``bars`` is ``(date, ticker, session, close, volume)`` partitioned by
+    ticker; ``calendar`` is ``(date, session, has_volume_rows)``; ``tickers``
+    the kept tickers.  ``daily_returns`` is the gap-filled one-session return
+    used by portfolios and the benchmark.
+    """
+
+    def __init__(
+        self,
+        prices: DataFrame,
+        volumes: DataFrame,
+        universe: DataFrame,
+        min_closes: int = MIN_HISTORY,
+    ):
+        self.calendar = trading_calendar(prices, universe, volumes)
+        self.tickers = min_history_filter(prices, universe, min_closes).filter("kept").select("ticker")
+        self.bars = _dense(
+            self.calendar, self.tickers, in_universe(prices, universe), in_universe(volumes, universe)
+        )
+
+    @property
+    def daily_returns(self) -> DataFrame:
+        from factorlane.operators.timeseries import with_period_return
+
+        return with_period_return(self.bars, 1, True).select(
+            "date", "ticker", finite("ret").alias("ret")
+        )
