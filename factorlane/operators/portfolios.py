@@ -255,7 +255,9 @@ def top_holdings(signals: DataFrame, schedule: DataFrame, n_buckets: int = N_BUC
         Window.partitionBy("factor", "rebalance_date").orderBy(F.desc("signal"), F.asc("ticker"))
     )
     k = F.greatest(F.lit(1), F.floor(F.col("n_signals") / n_buckets))
-    return q.filter(r <= k).select("factor", "rebalance_date", "ticker", "n_signals")
+    return q.withColumn("_r", r).filter(F.col("_r") <= k).select(
+        "factor", "rebalance_date", "ticker", "n_signals"
+    )
 
 
 def rebalance_transitions(top: DataFrame) -> DataFrame:
