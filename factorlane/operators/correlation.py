@@ -9,9 +9,10 @@ The matrix is the mean over those dates.
 Plan shape: the ranks are one window by ``(factor, date)``; the common tickers
 one aggregate by ``(date, ticker)``.  The factor ranks of a common
 ``(date, ticker)`` are pivoted into one row with a column per factor (the set of
-factor names is small and known), and a single aggregate by date computes every
-pair's sums at once with partial aggregation, so no pairs of rows are ever
-emitted.  The per-date correlations are then unpivoted and averaged.
+factor names is small and known), and aggregates by date compute every pair's
+sums with partial aggregation (in a few passes, each under the code-generation
+size limit), so no pairs of rows are ever emitted.  The per-date sums hold one
+row per date and are joined on date.  The per-date correlations are then unpivoted and averaged.
 """
 
 from __future__ import annotations
@@ -23,8 +24,10 @@ from pyspark.sql import functions as F
 
 from factorlane.functions.numeric import finite, pearson_from_sums
 from factorlane.functions.ranking import average_rank
+from factorlane.session import ensure_checkpoint_dir
 
 MIN_NAMES = 10
+AGGS_PER_PASS = 24
 
 
 def factor_ranks(signals: DataFrame) -> DataFrame:
@@ -85,7 +88,14 @@ def factor_correlation(
     for i in range(k):
         for j in range(i + 1, k):
             sums.append(F.sum(F.col(_col(i)) * F.col(_col(j))).alias(f"p{i}_{j}"))
-    per_date = wide.groupBy("date").agg(*sums)
+    # one aggregate per chunk of sums keeps each generated method under the JVM's
+    # 64 KB limit; the pivoted input is checkpointed so it is computed once
+    ensure_checkpoint_dir(signals.sparkSession)
+    wide = wide.checkpoint()
+    per_date = None
+    for c in range(0, len(sums), AGGS_PER_PASS):
+        part = wide.groupBy("date").agg(*sums[c : c + AGGS_PER_PASS])
+        per_date = part if per_date is None else per_date.join(part, "date")
     n = F.col("n").cast("double")
     pairs = []
     for i in range(k):

@@ -7,15 +7,16 @@ return *among the pairs present that day*: both sides are ranked after pairing
 sums behind Pearson's formula are exact and the result does not depend on the
 partitioning.
 
-Plan shape: signals join forward returns on ``(date, ticker)`` (one shuffle),
-the two rankings share one shuffle by ``(factor, horizon, date)``, and the
-sums are a partial/final hash aggregate.  Every factor date that is a session
+Plan shape: signals and forward returns are unioned and hash-partitioned once
+by ``date``; attaching the returns (a window by ``date, ticker``) and both
+rankings (windows by ``factor, horizon, date``) reuse that partitioning, and
+the sums are a partial/final hash aggregate.  Every factor date that is a session
 keeps a row per horizon, so warm-up dates show up as NULL ICs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,13 +35,10 @@ def horizons_with_defaults(horizons: Iterable[int] | None = None) -> list[int]:
     return sorted(set(DEFAULT_HORIZONS) | set(horizons or ()))
 
 
-def forward_returns(
+def forward_returns_wide(
     panel: DataFrame, horizons: Iterable[int] | None = None, entry_lag: int = 0
 ) -> DataFrame:
-    """``(date, ticker, horizon, fwd_return)``: ``P[t+h] / P[t+entry_lag] - 1``
-    on unfilled closes; NULL past the last session, on a missing close or a
-    non-finite ratio.  ``entry_lag=1`` is the literal next-session timing under
-    which the 1-session return is always 0."""
+    """``(date, ticker, h<h>...)``: one forward-return column per horizon."""
     hs = horizons_with_defaults(horizons)
     w = by_ticker()
     base = F.lead("close", entry_lag).over(w) if entry_lag else F.col("close")
@@ -49,13 +47,25 @@ def forward_returns(
         "ticker",
         *[ratio_minus_one(F.lead("close", h).over(w), base).alias(f"h{h}") for h in hs],
     )
+    return wide.select("date", "ticker", *[finite(f"h{h}").alias(f"h{h}") for h in hs])
+
+
+def forward_returns(
+    panel: DataFrame, horizons: Iterable[int] | None = None, entry_lag: int = 0
+) -> DataFrame:
+    """``(date, ticker, horizon, fwd_return)``: ``P[t+h] / P[t+entry_lag] - 1``
+    on unfilled closes; NULL past the last session, on a missing close or a
+    non-finite ratio.  ``entry_lag=1`` is the literal next-session timing under
+    which the 1-session return is always 0."""
+    hs = horizons_with_defaults(horizons)
+    wide = forward_returns_wide(panel, hs, entry_lag)
     return wide.select(
         "date",
         "ticker",
         F.inline(
             F.array(
                 *[
-                    F.struct(F.lit(h).alias("horizon"), finite(f"h{h}").alias("fwd_return"))
+                    F.struct(F.lit(h).alias("horizon"), F.col(f"h{h}").alias("fwd_return"))
                     for h in hs
                 ]
             )
@@ -70,19 +80,58 @@ def pair_signal_returns(signals: DataFrame, fwd: DataFrame) -> DataFrame:
     )
 
 
+def attach_forward_returns(signals: DataFrame, fwd_wide: DataFrame, horizons: Sequence[int]) -> DataFrame:
+    """``(factor, horizon, date, ticker, signal, fwd_return)`` for every signal
+    whose ticker has a defined forward return at that horizon that date.
+
+    Equivalent to an inner join on ``(date, ticker)``, planned as a union of
+    both sides hash-partitioned once by ``date``: the window that attaches the
+    returns (by ``date, ticker``) and the rankings after it (by
+    ``factor, horizon, date``) all cluster within that partitioning, so the
+    pairing and the ranking share one shuffle.  A date holds one cross-section
+    per factor, so no partition grows with the length of the history.
+    """
+    hcols = [f"h{h}" for h in horizons]
+    sig = signals.select(
+        "date", "ticker", "factor", "signal", *[F.lit(None).cast("double").alias(c) for c in hcols]
+    )
+    ret = fwd_wide.select(
+        "date",
+        "ticker",
+        F.lit(None).cast("string").alias("factor"),
+        F.lit(None).cast("double").alias("signal"),
+        *hcols,
+    )
+    by_key = Window.partitionBy("date", "ticker")
+    attached = (
+        sig.unionByName(ret)
+        .repartition("date")
+        .select("date", "ticker", "factor", "signal", *[F.max(c).over(by_key).alias(c) for c in hcols])
+        .filter(F.col("factor").isNotNull())
+    )
+    pairs = attached.select(
+        "factor",
+        "date",
+        "ticker",
+        "signal",
+        F.inline(F.array(*[F.struct(F.lit(h).alias("horizon"), F.col(f"h{h}").alias("fwd_return")) for h in horizons])),
+    )
+    return pairs.filter(F.col("fwd_return").isNotNull())
+
+
 def ic_series(
     signals: DataFrame,
-    fwd: DataFrame,
+    fwd_wide: DataFrame,
     calendar: DataFrame,
     horizons: Iterable[int] | None = None,
     min_pairs: int = MIN_PAIRS,
 ) -> DataFrame:
     """``(factor, horizon, date, n_pairs, ic)`` for every factor date that is a
     session and every horizon; ``ic`` is NULL under ``min_pairs`` pairs or with
-    a constant side."""
+    a constant side.  ``fwd_wide`` is :func:`forward_returns_wide` output."""
     hs = horizons_with_defaults(horizons)
     key = ["factor", "horizon", "date"]
-    pairs = pair_signal_returns(signals, fwd)
+    pairs = attach_forward_returns(signals, fwd_wide, hs)
     ranked = pairs.select(
         *key,
         average_rank("signal", key).alias("rx"),

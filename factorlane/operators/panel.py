@@ -169,11 +169,7 @@ def load_panel(
     volume table has any row, else NULL.  The result is hash-partitioned by
     ticker, ready for per-ticker windows.
     """
-    px = in_universe(prices, universe)
-    cal = trading_calendar(prices, universe, volumes)
-    kept = min_history_filter(prices, universe, min_closes).filter("kept").select("ticker")
-    vol = in_universe(volumes, universe)
-    return _dense(cal, kept, px, vol)
+    return ResearchPanel(prices, volumes, universe, min_closes).bars
 
 
 def align_volumes(prices: DataFrame, volumes: DataFrame, universe: DataFrame) -> DataFrame:
@@ -209,6 +205,19 @@ class ResearchPanel:
             self.calendar, self.tickers, in_universe(prices, universe), in_universe(volumes, universe)
         )
 
+    def pin(self) -> "ResearchPanel":
+        """Checkpoint the panel, calendar and tickers to the shared folder so
+        every branch of a report reads them instead of recomputing them.  The
+        checkpoint keeps the ticker partitioning, so later windows still need
+        no shuffle."""
+        from factorlane.session import ensure_checkpoint_dir
+
+        ensure_checkpoint_dir(self.bars.sparkSession)
+        self.calendar = self.calendar.checkpoint()
+        self.tickers = self.tickers.checkpoint()
+        self.bars = self.bars.checkpoint()
+        return self
+
     @property
     def daily_returns(self) -> DataFrame:
         from factorlane.operators.timeseries import with_period_return

@@ -23,7 +23,7 @@ from factorlane.operators.correlation import common_universe as _common_universe
 from factorlane.operators.correlation import factor_correlation as _factor_correlation
 from factorlane.plans import diagnostics as dg
 from factorlane.plans.report import FactorReport, ReportConfig, grade_factors as _grade
-from factorlane.session import job_dir, run_dir
+from factorlane.session import ensure_checkpoint_dir, job_dir, run_dir
 from factorlane.sources import store as st
 from factorlane.sources.feed import normalize_feed as _normalize_feed
 from factorlane.sources.signals import validate_signals as _validate
@@ -32,17 +32,28 @@ from factorlane.sources.tables import Tables
 # --- shared inputs -----------------------------------------------------------------
 
 
-def research_panel(spark: SparkSession, tables_dir: str) -> pn.ResearchPanel:
+def research_panel(spark: SparkSession, tables_dir: str, pin: bool = False) -> pn.ResearchPanel:
+    """The research panel of a dataset; ``pin`` checkpoints it for jobs that
+    read it from several branches."""
     t = Tables(spark, tables_dir)
-    return pn.ResearchPanel(t.prices, t.volumes, t.universe)
+    panel = pn.ResearchPanel(t.prices, t.volumes, t.universe)
+    return panel.pin() if pin else panel
 
 
-def caller_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _validate(Tables(spark, tables_dir).signals).clean
+def caller_signals(spark: SparkSession, tables_dir: str, pin: bool = False) -> DataFrame:
+    clean = _validate(Tables(spark, tables_dir).signals).clean
+    if pin:
+        ensure_checkpoint_dir(spark)
+        clean = clean.checkpoint()
+    return clean
 
 
 def signal_report_of(spark: SparkSession, tables_dir: str, config: ReportConfig = ReportConfig()) -> FactorReport:
-    return FactorReport(research_panel(spark, tables_dir), caller_signals(spark, tables_dir), config=config)
+    """Evaluation of the validated caller signals; the panel and the signals
+    are pinned because every part of the report reads them."""
+    return FactorReport(
+        research_panel(spark, tables_dir, pin=True), caller_signals(spark, tables_dir, pin=True), config=config
+    )
 
 
 def builtin_signals(panel: pn.ResearchPanel) -> DataFrame:
@@ -223,12 +234,17 @@ def factor_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _pinned_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return builtin_signals(research_panel(spark, tables_dir)).checkpoint()
+
+
 def common_universe(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _common_universe(builtin_signals(research_panel(spark, tables_dir)), fa.FACTOR_NAMES)
+    return _common_universe(_pinned_factors(spark, tables_dir), fa.FACTOR_NAMES)
 
 
 def factor_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _factor_correlation(builtin_signals(research_panel(spark, tables_dir)), fa.FACTOR_NAMES)
+    return _factor_correlation(_pinned_factors(spark, tables_dir), fa.FACTOR_NAMES)
 
 
 def ticker_factor_view(spark: SparkSession, tables_dir: str, ticker: str | None = None) -> DataFrame:
@@ -305,7 +321,7 @@ def ic_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def momentum_ic_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Does momentum predict 5-session returns: IC summary of the momentum factor."""
-    panel = research_panel(spark, tables_dir)
+    panel = research_panel(spark, tables_dir, pin=True)
     sig = fa.factor_panel(panel.bars, ["momentum"]).select("factor", "date", "ticker", "signal")
     rep = FactorReport(panel, sig, config=ReportConfig(horizons=(5,)))
     return dg.ic_slice(rep.ic_series, 5)
@@ -388,7 +404,7 @@ def _publish(report: FactorReport, spark: SparkSession, job: str, names) -> Data
 
 def builtin_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Evaluate the ten built-in factors and publish the report tables."""
-    panel = research_panel(spark, tables_dir)
+    panel = research_panel(spark, tables_dir, pin=True)
     return dg.builtin_report(spark, panel, run_dir(spark, "builtin_report"))
 
 
@@ -402,7 +418,7 @@ def signal_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def factor_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Built-in factors and caller signals evaluated together; a caller signal
     named like a built-in factor replaces it."""
-    panel = research_panel(spark, tables_dir)
+    panel = research_panel(spark, tables_dir, pin=True)
     out = run_dir(spark, "factor_report")
     builtin = builtin_signals(panel).select("factor", "date", "ticker", "signal")
     builtin.write.parquet(f"{out}/factors")
@@ -419,7 +435,7 @@ def grade_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def best_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    panel = research_panel(spark, tables_dir)
+    panel = research_panel(spark, tables_dir, pin=True)
     return dg.best_factor(spark, panel, run_dir(spark, "best_factor"))
 
 
@@ -434,5 +450,5 @@ def daily_research_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     store = _store_for(spark, "daily_research_run", tables_dir)
     st.refresh_all(store, _normalize_feed(t.price_feed))
-    panel = pn.ResearchPanel(store.prices, store.volumes, t.universe)
+    panel = pn.ResearchPanel(store.prices, store.volumes, t.universe).pin()
     return dg.builtin_report(spark, panel, run_dir(spark, "daily_research_run"))

@@ -74,10 +74,14 @@ class FactorReport:
     def forward_returns(self) -> DataFrame:
         return ic_ops.forward_returns(self.panel.bars, self.config.horizons, self.config.entry_lag)
 
+    @cached_property
+    def forward_returns_wide(self) -> DataFrame:
+        return ic_ops.forward_returns_wide(self.panel.bars, self.config.horizons, self.config.entry_lag)
+
     @cached_property
     def ic_series(self) -> DataFrame:
         return ic_ops.ic_series(
-            self.signals, self.forward_returns, self.panel.calendar, self.config.horizons
+            self.signals, self.forward_returns_wide, self.panel.calendar, self.config.horizons
         )
 
     @cached_property

@@ -8,6 +8,14 @@ from factorlane.operators import portfolios as pf
 from factorlane.operators.correlation import factor_correlation
 
 
+def wide(fwd):
+    """Long (date, ticker, horizon, fwd_return) rows as one column per horizon."""
+    hs = ic_ops.horizons_with_defaults()
+    return fwd.groupBy("date", "ticker").pivot("horizon", hs).agg(F.first("fwd_return")).select(
+        "date", "ticker", *[F.col(str(h)).alias(f"h{h}") for h in hs]
+    )
+
+
 def calendar_of(spark, dates):
     return spark.createDataFrame([(d, i + 1) for i, d in enumerate(dates)], "date date, session int")
 
@@ -18,12 +26,12 @@ def test_ic_spearman_example(spark):
     rets = [2, 1, 3, 4, 5, 6, 7, 8, 9, 10]
     fwd = spark.createDataFrame([(d, f"T{i}", 1, float(r)) for i, r in zip(range(1, 11), rets)], "date date, ticker string, horizon int, fwd_return double")
     cal = calendar_of(spark, [d])
-    out = ic_ops.ic_series(sig, fwd, cal, horizons=[1]).filter("horizon = 1").first()
+    out = ic_ops.ic_series(sig, wide(fwd), cal, horizons=[1]).filter("horizon = 1").first()
     assert out["n_pairs"] == 10 and abs(out["ic"] - 0.987879) < 1e-6
-    nine = ic_ops.ic_series(sig.filter("ticker != 'T10'"), fwd, cal, [1]).filter("horizon = 1").first()
+    nine = ic_ops.ic_series(sig.filter("ticker != 'T10'"), wide(fwd), cal, [1]).filter("horizon = 1").first()
     assert nine["n_pairs"] == 9 and nine["ic"] is None
     flat = fwd.withColumn("fwd_return", F.lit(0.5))
-    assert ic_ops.ic_series(sig, flat, cal, [1]).filter("horizon = 1").first()["ic"] is None
+    assert ic_ops.ic_series(sig, wide(flat), cal, [1]).filter("horizon = 1").first()["ic"] is None
 
 
 def test_ic_keeps_dates_without_pairs(spark):
@@ -31,7 +39,7 @@ def test_ic_keeps_dates_without_pairs(spark):
     sig = spark.createDataFrame([("f", d1, "A", 1.0), ("f", d2, "Z", 1.0), ("f", dt.date(2024, 1, 6), "A", 1.0)],
                                 "factor string, date date, ticker string, signal double")
     fwd = spark.createDataFrame([(d1, "A", 1, 0.1)], "date date, ticker string, horizon int, fwd_return double")
-    out = ic_ops.ic_series(sig, fwd, calendar_of(spark, [d1, d2]))
+    out = ic_ops.ic_series(sig, wide(fwd), calendar_of(spark, [d1, d2]))
     # the Saturday signal date is not a session; both sessions keep a row per default horizon
     assert out.count() == 2 * 5
     assert out.filter("date = date'2024-01-03'").agg(F.max("n_pairs")).first()[0] == 0
