@@ -96,16 +96,27 @@ def factor_correlation(
     for c in range(0, len(sums), AGGS_PER_PASS):
         part = wide.groupBy("date").agg(*sums[c : c + AGGS_PER_PASS])
         per_date = part if per_date is None else per_date.join(part, "date")
-    n = F.col("n").cast("double")
+    # one row per date and pair, holding only column references, then a single
+    # Pearson expression over the long rows
     pairs = []
     for i in range(k):
         for j in range(i, k):
-            sxy = F.col(f"q{i}") if i == j else F.col(f"p{i}_{j}")
-            rho = pearson_from_sums(
-                n, F.col(f"s{i}"), F.col(f"s{j}"), F.col(f"q{i}"), F.col(f"q{j}"), sxy
+            pairs.append(
+                F.struct(
+                    F.lit(i).alias("a"),
+                    F.lit(j).alias("b"),
+                    F.col(f"s{i}").alias("sa"),
+                    F.col(f"s{j}").alias("sb"),
+                    F.col(f"q{i}").alias("qa"),
+                    F.col(f"q{j}").alias("qb"),
+                    (F.col(f"q{i}") if i == j else F.col(f"p{i}_{j}")).alias("sab"),
+                )
             )
-            pairs.append(F.struct(F.lit(i).alias("a"), F.lit(j).alias("b"), finite(rho).alias("rho")))
-    rhos = per_date.select("date", F.inline(F.array(*pairs)))
+    long = per_date.select("date", "n", F.inline(F.array(*pairs)))
+    rho = pearson_from_sums(
+        F.col("n").cast("double"), F.col("sa"), F.col("sb"), F.col("qa"), F.col("qb"), F.col("sab")
+    )
+    rhos = long.select("date", "a", "b", finite(rho).alias("rho"))
     both = rhos.unionByName(
         rhos.filter(F.col("a") != F.col("b")).select("date", F.col("b").alias("a"), F.col("a").alias("b"), "rho")
     )

@@ -4,12 +4,12 @@ Each factor computes a raw value per ticker and session from the dense panel
 and is then ranked across tickers each session (average rank of ties divided by
 the count of defined values), so a higher rank is more bullish.
 
-Plan shape for :func:`factor_panel`: one applyInPandas pass for the
-exponential averages and one set of per-ticker windows for every raw value, all
-on the panel's ticker partitioning; one shuffle by date for the two
-cross-sectional ranks RSI divergence needs; one shuffle back by ticker for its
-rolling correlation; then a single ``unpivot`` and one ranking shuffle by
-``(factor, date)`` for all ten factors together.
+Plan shape for :func:`factor_panel`: one set of per-ticker windows for every
+raw value on the panel's ticker partitioning; one shuffle by date for the two
+cross-sectional ranks RSI divergence needs and one back by ticker for its
+rolling correlation; then the applyInPandas pass for the exponential averages
+on that same ticker partitioning; finally a single ``unpivot`` and one ranking
+shuffle by ``(factor, date)`` for all ten factors together.
 """
 
 from __future__ import annotations
@@ -127,10 +127,7 @@ def raw_factors_wide(
     Non-finite raw values are NULL.  Only the requested factors are computed.
     """
     names = list(names)
-    base = panel
-    if "macd" in names:
-        base = add_ema_columns(base, macd=(params.macd_fast, params.macd_slow, params.macd_signal))
-    base = with_base_columns(base)
+    base = with_base_columns(panel)
     exprs = _raw_expressions(params)
     need_rsi = "rsi" in names or "rsi_divergence" in names
     cols = [F.col("date"), F.col("ticker"), F.col("session"), F.col("close")]
@@ -139,9 +136,6 @@ def raw_factors_wide(
         computed.append("rsi")
     for n in computed:
         cols.append(exprs[n]().alias(n))
-    if "macd" in names:
-        cols.append(F.col("macd"))
-        computed.append("macd")
     wide = base.select(*cols)
     # clear non-finite values once, on materialised columns; adding 0.0 turns -0.0 into 0.0
     wide = wide.select(
@@ -157,7 +151,13 @@ def raw_factors_wide(
                 F.lit(0.0) - rolling_corr_col("_rsi_rank", "_close_rank", params.divergence_window),
             )
             .withColumn("rsi_divergence", finite("rsi_divergence"))
+            .drop("_rsi_rank", "_close_rank")
         )
+    if "macd" in names:
+        # last, so the Python pass groups on the ticker partitioning the windows
+        # above already produced instead of adding a shuffle of its own
+        wide = add_ema_columns(wide, macd=(params.macd_fast, params.macd_slow, params.macd_signal))
+        wide = wide.withColumn("macd", finite("macd") + F.lit(0.0))
     return wide.select("date", "ticker", *names)
 
 

@@ -9,8 +9,9 @@ partitioning.
 
 Plan shape: signals and forward returns are unioned and hash-partitioned once
 by ``date``; attaching the returns (a window by ``date, ticker``) and both
-rankings (windows by ``factor, horizon, date``) reuse that partitioning, and
-the sums are a partial/final hash aggregate.  Every factor date that is a session
+rankings (windows by ``factor, date``) reuse that partitioning; the signal is
+sorted once for all horizons, and the Pearson sums are a partial/final hash
+aggregate by ``(factor, date)``.  Every factor date that is a session
 keeps a row per horizon, so warm-up dates show up as NULL ICs.
 """
 
@@ -81,15 +82,16 @@ def pair_signal_returns(signals: DataFrame, fwd: DataFrame) -> DataFrame:
 
 
 def attach_forward_returns(signals: DataFrame, fwd_wide: DataFrame, horizons: Sequence[int]) -> DataFrame:
-    """``(factor, horizon, date, ticker, signal, fwd_return)`` for every signal
-    whose ticker has a defined forward return at that horizon that date.
+    """``(factor, date, ticker, signal, h<h>...)``: each signal with its
+    ticker's forward returns at every horizon (NULL where undefined or where
+    the ticker has no panel row).
 
-    Equivalent to an inner join on ``(date, ticker)``, planned as a union of
-    both sides hash-partitioned once by ``date``: the window that attaches the
+    Equivalent to a left join on ``(date, ticker)``, planned as a union of both
+    sides hash-partitioned once by ``date``: the window that attaches the
     returns (by ``date, ticker``) and the rankings after it (by
-    ``factor, horizon, date``) all cluster within that partitioning, so the
-    pairing and the ranking share one shuffle.  A date holds one cross-section
-    per factor, so no partition grows with the length of the history.
+    ``factor, date``) all cluster within that partitioning, so pairing and
+    ranking share one shuffle.  A date holds one cross-section per factor, so
+    no partition grows with the length of the history.
     """
     hcols = [f"h{h}" for h in horizons]
     sig = signals.select(
@@ -103,20 +105,28 @@ def attach_forward_returns(signals: DataFrame, fwd_wide: DataFrame, horizons: Se
         *hcols,
     )
     by_key = Window.partitionBy("date", "ticker")
-    attached = (
+    return (
         sig.unionByName(ret)
         .repartition("date")
         .select("date", "ticker", "factor", "signal", *[F.max(c).over(by_key).alias(c) for c in hcols])
         .filter(F.col("factor").isNotNull())
     )
-    pairs = attached.select(
-        "factor",
-        "date",
-        "ticker",
-        "signal",
-        F.inline(F.array(*[F.struct(F.lit(h).alias("horizon"), F.col(f"h{h}").alias("fwd_return")) for h in horizons])),
-    )
-    return pairs.filter(F.col("fwd_return").isNotNull())
+
+
+def _ranks_among_defined(order_col: str, hcols: Sequence[str], key: Sequence[str]) -> list:
+    """Average rank of ``order_col`` per horizon column, counting only rows
+    where that horizon's return is defined: with one sort by ``order_col``,
+    ``count(h)`` over the running RANGE frame counts defined rows ``<= x`` and
+    over the peer frame counts defined ties, so the average position is
+    ``le - (ties - 1) / 2``."""
+    o = Window.partitionBy(*key).orderBy(order_col)
+    peers = o.rangeBetween(Window.currentRow, Window.currentRow)
+    out = []
+    for c in hcols:
+        le = F.count(c).over(o)
+        ties = F.count(c).over(peers)
+        out.append(F.when(F.col(c).isNotNull(), le - (ties - 1) / F.lit(2.0)).alias(f"rx_{c}"))
+    return out
 
 
 def ic_series(
@@ -128,36 +138,69 @@ def ic_series(
 ) -> DataFrame:
     """``(factor, horizon, date, n_pairs, ic)`` for every factor date that is a
     session and every horizon; ``ic`` is NULL under ``min_pairs`` pairs or with
-    a constant side.  ``fwd_wide`` is :func:`forward_returns_wide` output."""
+    a constant side.  ``fwd_wide`` is :func:`forward_returns_wide` output.
+
+    The pairs of one horizon are the factor's tickers with a defined return at
+    that horizon; ranks are taken among those pairs.  The signal is sorted once
+    per ``(factor, date)`` for all horizons; each horizon's returns are sorted
+    once; the Pearson sums are aggregated per ``(factor, date)`` and only the
+    sums are unpivoted by horizon.
+    """
     hs = horizons_with_defaults(horizons)
-    key = ["factor", "horizon", "date"]
-    pairs = attach_forward_returns(signals, fwd_wide, hs)
-    ranked = pairs.select(
+    hcols = [f"h{h}" for h in hs]
+    key = ["factor", "date"]
+    attached = attach_forward_returns(signals, fwd_wide, hs)
+    ranked = attached.select(
         *key,
-        average_rank("signal", key).alias("rx"),
-        average_rank("fwd_return", key).alias("ry"),
+        *hcols,
+        *_ranks_among_defined("signal", hcols, key),
     )
-    stats = ranked.groupBy(*key).agg(
-        F.count(F.lit(1)).alias("n_pairs"),
-        F.sum("rx").alias("sx"),
-        F.sum("ry").alias("sy"),
-        F.sum(F.col("rx") * F.col("rx")).alias("sxx"),
-        F.sum(F.col("ry") * F.col("ry")).alias("syy"),
-        F.sum(F.col("rx") * F.col("ry")).alias("sxy"),
+    for c in hcols:
+        ranked = ranked.withColumn(f"ry_{c}", average_rank(c, key))
+    sums = []
+    for c in hcols:
+        rx, ry = F.col(f"rx_{c}"), F.col(f"ry_{c}")
+        sums += [
+            F.count(c).alias(f"n_{c}"),
+            F.sum(rx).alias(f"sx_{c}"),
+            F.sum(ry).alias(f"sy_{c}"),
+            F.sum(rx * rx).alias(f"sxx_{c}"),
+            F.sum(ry * ry).alias(f"syy_{c}"),
+            F.sum(rx * ry).alias(f"sxy_{c}"),
+        ]
+    per_date = ranked.groupBy(*key).agg(*sums)
+    long = per_date.select(
+        *key,
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(h).alias("horizon"),
+                        F.col(f"n_h{h}").alias("n_pairs"),
+                        F.col(f"sx_h{h}").alias("sx"),
+                        F.col(f"sy_h{h}").alias("sy"),
+                        F.col(f"sxx_h{h}").alias("sxx"),
+                        F.col(f"syy_h{h}").alias("syy"),
+                        F.col(f"sxy_h{h}").alias("sxy"),
+                    )
+                    for h in hs
+                ]
+            )
+        ),
     )
     n = F.col("n_pairs").cast("double")
     ic = F.when(
         F.col("n_pairs") >= min_pairs,
         pearson_from_sums(n, F.col("sx"), F.col("sy"), F.col("sxx"), F.col("syy"), F.col("sxy")),
     )
-    stats = stats.select(*key, "n_pairs", finite(ic).alias("ic"))
+    stats = long.select("factor", "horizon", "date", "n_pairs", finite(ic).alias("ic"))
     dates = (
         signals.select("factor", "date")
         .distinct()
         .join(F.broadcast(calendar.select("date")), "date", "left_semi")
         .select("factor", "date", F.explode(F.array(*[F.lit(h) for h in hs])).alias("horizon"))
     )
-    return dates.join(stats, key, "left").select(
+    return dates.join(stats, ["factor", "horizon", "date"], "left").select(
         "factor",
         "horizon",
         "date",
