@@ -7,12 +7,13 @@ correlation of every pair of factors' ranks over the common tickers is taken.
 The matrix is the mean over those dates.
 
 Plan shape: the ranks are one window by ``(factor, date)``; the common tickers
-one aggregate by ``(date, ticker)``.  The factor ranks of a common
-``(date, ticker)`` are pivoted into one row with a column per factor (the set of
-factor names is small and known), and aggregates by date compute every pair's
-sums with partial aggregation (in a few passes, each under the code-generation
-size limit), so no pairs of rows are ever emitted.  The per-date sums hold one
-row per date and are joined on date.  The per-date correlations are then unpivoted and averaged.
+one aggregate by ``(date, ticker)``.  The common ranks are then grouped by
+date, and a small numpy helper turns one date's cross-section (tickers by
+factors) into that date's correlation matrix from exact rank sums
+(``n * R'R - s s'``), so no pairs of rows are ever emitted and the work grows
+with the number of dates, not with a plan of one expression per pair.  One
+date's group is one cross-section, bounded by the number of tickers.  The
+per-date correlations are averaged by pair with a hash aggregate.
 """
 
 from __future__ import annotations
@@ -22,12 +23,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorlane.functions.numeric import finite, pearson_from_sums
 from factorlane.functions.ranking import average_rank
-from factorlane.session import ensure_checkpoint_dir
 
 MIN_NAMES = 10
-AGGS_PER_PASS = 24
 
 
 def factor_ranks(signals: DataFrame) -> DataFrame:
@@ -63,8 +61,34 @@ def common_universe(signals: DataFrame, names: Sequence[str], min_names: int = M
     return counted.filter(F.col("n_common") >= min_names).select("date", "ticker", "n_common")
 
 
-def _col(i: int) -> str:
-    return f"f{i}"
+def _date_correlations(k: int):
+    """Per-date helper: the Pearson correlation of every pair of the ``k``
+    factors' ranks over one date's common tickers, from exact rank sums."""
+    import numpy as np
+    import pandas as pd
+
+    def per_date(pdf: pd.DataFrame) -> pd.DataFrame:
+        rows, _ = pd.factorize(pdf["ticker"])
+        r = np.full((rows.max() + 1, k), np.nan)
+        r[rows, pdf["i"].to_numpy()] = pdf["rk"].to_numpy(dtype="float64")
+        n = float(r.shape[0])
+        s = r.sum(axis=0)
+        cov = n * (r.T @ r) - np.outer(s, s)
+        var = np.diag(cov).copy()
+        ok = np.outer(var > 0, var > 0)
+        with np.errstate(invalid="ignore", divide="ignore"):
+            rho = np.where(ok, cov / np.sqrt(np.outer(var, var)), np.nan)
+        a, b = np.meshgrid(np.arange(k), np.arange(k), indexing="ij")
+        return pd.DataFrame(
+            {
+                "date": pdf["date"].iloc[0],
+                "a": a.ravel().astype("int32"),
+                "b": b.ravel().astype("int32"),
+                "rho": rho.ravel(),
+            }
+        )
+
+    return per_date
 
 
 def factor_correlation(
@@ -75,61 +99,30 @@ def factor_correlation(
     undefined (a constant side) on any qualifying date; the identity matrix
     when no date qualifies."""
     names = list(names)
-    idx = {n: i for i, n in enumerate(names)}
+    k = len(names)
+    spark = signals.sparkSession
+    idx = spark.createDataFrame([(n, i) for i, n in enumerate(names)], "factor string, i int")
     s = signals.filter(F.col("factor").isin(names))
     common = common_universe(s, names, min_names).select("date", "ticker")
-    ranks = factor_ranks(s).join(common, ["date", "ticker"], "left_semi")
-    wide = ranks.groupBy("date", "ticker").pivot("factor", names).agg(F.first("rk"))
-    wide = wide.select("date", *[F.col(f"`{n}`").alias(_col(idx[n])) for n in names])
-    k = len(names)
-    sums = [F.count(F.lit(1)).alias("n")]
-    for i in range(k):
-        sums += [F.sum(_col(i)).alias(f"s{i}"), F.sum(F.col(_col(i)) * F.col(_col(i))).alias(f"q{i}")]
-    for i in range(k):
-        for j in range(i + 1, k):
-            sums.append(F.sum(F.col(_col(i)) * F.col(_col(j))).alias(f"p{i}_{j}"))
-    # one aggregate per chunk of sums keeps each generated method under the JVM's
-    # 64 KB limit; the pivoted input is checkpointed so it is computed once
-    ensure_checkpoint_dir(signals.sparkSession)
-    wide = wide.checkpoint()
-    per_date = None
-    for c in range(0, len(sums), AGGS_PER_PASS):
-        part = wide.groupBy("date").agg(*sums[c : c + AGGS_PER_PASS])
-        per_date = part if per_date is None else per_date.join(part, "date")
-    # one row per date and pair, holding only column references, then a single
-    # Pearson expression over the long rows
-    pairs = []
-    for i in range(k):
-        for j in range(i, k):
-            pairs.append(
-                F.struct(
-                    F.lit(i).alias("a"),
-                    F.lit(j).alias("b"),
-                    F.col(f"s{i}").alias("sa"),
-                    F.col(f"s{j}").alias("sb"),
-                    F.col(f"q{i}").alias("qa"),
-                    F.col(f"q{j}").alias("qb"),
-                    (F.col(f"q{i}") if i == j else F.col(f"p{i}_{j}")).alias("sab"),
-                )
-            )
-    long = per_date.select("date", "n", F.inline(F.array(*pairs)))
-    rho = pearson_from_sums(
-        F.col("n").cast("double"), F.col("sa"), F.col("sb"), F.col("qa"), F.col("qb"), F.col("sab")
+    ranks = (
+        factor_ranks(s)
+        .join(common, ["date", "ticker"], "left_semi")
+        .join(F.broadcast(idx), "factor")
+        .select("date", "ticker", "i", "rk")
     )
-    rhos = long.select("date", "a", "b", finite(rho).alias("rho"))
-    both = rhos.unionByName(
-        rhos.filter(F.col("a") != F.col("b")).select("date", F.col("b").alias("a"), F.col("a").alias("b"), "rho")
+    rhos = ranks.groupBy("date").applyInPandas(
+        _date_correlations(k), "date date, a int, b int, rho double"
     )
-    agg = both.groupBy("a", "b").agg(
+    agg = rhos.groupBy("a", "b").agg(
         F.count(F.lit(1)).alias("n_dates"),
         F.count("rho").alias("n_defined"),
         F.avg("rho").alias("mean_rho"),
     )
     grid = (
-        s.sparkSession.createDataFrame([(i, n) for n, i in idx.items()], "a int, factor_a string")
+        spark.createDataFrame([(i, n) for i, n in enumerate(names)], "a int, factor_a string")
         .select("a", "factor_a", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("b"))
     )
-    names_b = s.sparkSession.createDataFrame([(i, n) for n, i in idx.items()], "b int, factor_b string")
+    names_b = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "b int, factor_b string")
     out = grid.join(F.broadcast(names_b), "b").join(agg, ["a", "b"], "left")
     n_dates = F.coalesce("n_dates", F.lit(0)).cast("bigint")
     corr = (

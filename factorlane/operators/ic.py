@@ -33,6 +33,7 @@ HISTOGRAM_BINS = 40
 
 
 def horizons_with_defaults(horizons: Iterable[int] | None = None) -> list[int]:
+    """The requested horizons plus the standard ones (1, 5, 10, 20, 60)."""
     return sorted(set(DEFAULT_HORIZONS) | set(horizons or ()))
 
 
@@ -135,10 +136,13 @@ def ic_series(
     calendar: DataFrame,
     horizons: Iterable[int] | None = None,
     min_pairs: int = MIN_PAIRS,
+    only: bool = False,
 ) -> DataFrame:
     """``(factor, horizon, date, n_pairs, ic)`` for every factor date that is a
     session and every horizon; ``ic`` is NULL under ``min_pairs`` pairs or with
     a constant side.  ``fwd_wide`` is :func:`forward_returns_wide` output.
+    With ``only``, just the given horizons are evaluated (a horizon's IC does
+    not depend on the others).
 
     The pairs of one horizon are the factor's tickers with a defined return at
     that horizon; ranks are taken among those pairs.  The signal is sorted once
@@ -146,7 +150,7 @@ def ic_series(
     once; the Pearson sums are aggregated per ``(factor, date)`` and only the
     sums are unpivoted by horizon.
     """
-    hs = horizons_with_defaults(horizons)
+    hs = sorted(set(horizons)) if only else horizons_with_defaults(horizons)
     hcols = [f"h{h}" for h in hs]
     key = ["factor", "date"]
     attached = attach_forward_returns(signals, fwd_wide, hs)

@@ -323,8 +323,9 @@ def momentum_ic_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Does momentum predict 5-session returns: IC summary of the momentum factor."""
     panel = research_panel(spark, tables_dir, pin=True)
     sig = fa.factor_panel(panel.bars, ["momentum"]).select("factor", "date", "ticker", "signal")
-    rep = FactorReport(panel, sig, config=ReportConfig(horizons=(5,)))
-    return dg.ic_slice(rep.ic_series, 5)
+    fwd = ic_ops.forward_returns_wide(panel.bars, [5])
+    ic = ic_ops.ic_series(sig, fwd, panel.calendar, [5], only=True)
+    return dg.ic_slice(ic, 5)
 
 
 # --- portfolios ----------------------------------------------------------------------------------------
