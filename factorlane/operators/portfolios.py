@@ -155,9 +155,21 @@ def bucket_returns(
     ``tcost_bps / 10000`` on the period's first session; 0 when no member has a
     defined return or the bucket has no panel member.
     """
-    holdings = bucket_holdings(buckets, periods, panel_tickers)
-    member = holdings.join(daily_returns.select("date", "ticker", "ret"), ["date", "ticker"], "left")
-    means = member.groupBy("factor", "bucket", "date").agg(F.avg("ret").alias("mean_ret"))
+    # each daily return tagged with the holding period it falls in (a broadcast
+    # of the calendar-sized period map), then joined to the memberships formed
+    # at that period's rebalance: only returns and memberships shuffle, and the
+    # partial aggregate by (factor, bucket, date) runs right after the join
+    tagged = daily_returns.select("date", "ticker", "ret").join(
+        F.broadcast(periods.select("date", "rebalance_date")), "date"
+    )
+    members = buckets.select("factor", "rebalance_date", "ticker", "bucket").join(
+        panel_tickers.select("ticker"), "ticker", "left_semi"
+    )
+    means = (
+        members.join(tagged, ["rebalance_date", "ticker"])
+        .groupBy("factor", "bucket", "date")
+        .agg(F.avg("ret").alias("mean_ret"))
+    )
     frame = (
         buckets.select("factor", "rebalance_date")
         .distinct()
