@@ -6,21 +6,23 @@ signals that date (before narrowing to the common tickers), and the Pearson
 correlation of every pair of factors' ranks over the common tickers is taken.
 The matrix is the mean over those dates.
 
-Plan shape: the ranks are one window by ``(factor, date)``; the common tickers
-one aggregate by ``(date, ticker)``.  The common ranks are then grouped by
-date, and a small numpy helper turns one date's cross-section (tickers by
-factors) into that date's correlation matrix from exact rank sums
-(``n * R'R - s s'``), so no pairs of rows are ever emitted and the work grows
-with the number of dates, not with a plan of one expression per pair.  One
-date's group is one cross-section, bounded by the number of tickers.  The
-per-date correlations are averaged by pair with a hash aggregate.
+Plan shape: the signals are hash-partitioned once by ``date``.  Everything a
+date needs then runs inside that partitioning without another shuffle: the
+ranks and per-factor counts are one window by ``(factor, date)``, the common
+tickers one aggregate by ``(date, ticker)`` that pivots a ticker's ranks into
+one row, and the Pearson sums of every pair one partial/final aggregate by
+``date``.  No pairs of rows are emitted; the per-pair work is a fixed set of
+sums over each common row.  Ranks are multiples of 0.5, so the sums
+``n * S_ab - S_a * S_b`` are exact and the result does not depend on the
+partitioning.  A date's partition holds one cross-section per factor, so no
+task grows with the length of the history.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorlane.functions.ranking import average_rank
@@ -29,66 +31,65 @@ MIN_NAMES = 10
 
 
 def factor_ranks(signals: DataFrame) -> DataFrame:
-    """``(factor, date, ticker, rk)``: average rank among the factor's defined
-    signals that date."""
-    return signals.select(
-        "factor", "date", "ticker", average_rank("signal", ["factor", "date"]).alias("rk")
+    """``(factor, date, ticker, rk, n_defined)``: average rank among the
+    factor's defined signals that date, and how many there are."""
+    whole = Window.partitionBy("factor", "date")
+    return signals.filter(F.col("signal").isNotNull()).select(
+        "factor",
+        "date",
+        "ticker",
+        average_rank("signal", ["factor", "date"]).alias("rk"),
+        F.count(F.lit(1)).over(whole).alias("n_defined"),
     )
 
 
+def _common_rows(signals: DataFrame, names: Sequence[str], min_names: int) -> DataFrame:
+    """``(date, ticker, r0 .. r{k-1})``: one row per ticker defined in every
+    factor on a date where every factor has at least ``min_names`` defined
+    signals; ``r<i>`` is the rank of ``names[i]`` among all its signals."""
+    s = signals.filter(F.col("factor").isin(list(names))).repartition("date")
+    ranked = factor_ranks(s)
+    is_f = [F.col("factor") == F.lit(n) for n in names]
+    wide = ranked.groupBy("date", "ticker").agg(
+        *[F.max(F.when(c, F.col("rk"))).alias(f"r{i}") for i, c in enumerate(is_f)],
+        *[F.max(F.when(c, F.col("n_defined"))).alias(f"c{i}") for i, c in enumerate(is_f)],
+    )
+    keep = F.lit(True)
+    for i in range(len(names)):
+        keep = keep & F.col(f"r{i}").isNotNull() & (F.col(f"c{i}") >= F.lit(min_names))
+    return wide.filter(keep).select("date", "ticker", *[f"r{i}" for i in range(len(names))])
+
+
 def common_universe(signals: DataFrame, names: Sequence[str], min_names: int = MIN_NAMES) -> DataFrame:
     """``(date, ticker, n_common)``: dates on which every factor in ``names``
     has at least ``min_names`` defined signals, restricted to tickers defined in
     all of them, keeping dates with at least ``min_names`` such tickers."""
-    n_f = len(names)
-    s = signals.filter(F.col("factor").isin(list(names)))
-    per_factor = s.groupBy("date", "factor").agg(F.count(F.lit(1)).alias("n"))
-    ok_dates = (
-        per_factor.groupBy("date")
-        .agg(F.count(F.when(F.col("n") >= min_names, 1)).alias("n_ok"))
-        .filter(F.col("n_ok") == n_f)
-        .select("date")
+    rows = _common_rows(signals, names, min_names)
+    n_common = F.count(F.lit(1)).over(Window.partitionBy("date"))
+    return (
+        rows.select("date", "ticker", n_common.alias("n_common"))
+        .filter(F.col("n_common") >= F.lit(min_names))
     )
-    common = (
-        s.groupBy("date", "ticker")
-        .agg(F.count(F.lit(1)).alias("k"))
-        .filter(F.col("k") == n_f)
-        .join(ok_dates, "date", "left_semi")
-    )
-    counted = common.join(
-        common.groupBy("date").agg(F.count(F.lit(1)).alias("n_common")), "date"
-    )
-    return counted.filter(F.col("n_common") >= min_names).select("date", "ticker", "n_common")
-
-
-def _date_correlations(k: int):
-    """Per-date helper: the Pearson correlation of every pair of the ``k``
-    factors' ranks over one date's common tickers, from exact rank sums."""
-    import numpy as np
-    import pandas as pd
-
-    def per_date(pdf: pd.DataFrame) -> pd.DataFrame:
-        rows, _ = pd.factorize(pdf["ticker"])
-        r = np.full((rows.max() + 1, k), np.nan)
-        r[rows, pdf["i"].to_numpy()] = pdf["rk"].to_numpy(dtype="float64")
-        n = float(r.shape[0])
-        s = r.sum(axis=0)
-        cov = n * (r.T @ r) - np.outer(s, s)
-        var = np.diag(cov).copy()
-        ok = np.outer(var > 0, var > 0)
-        with np.errstate(invalid="ignore", divide="ignore"):
-            rho = np.where(ok, cov / np.sqrt(np.outer(var, var)), np.nan)
-        a, b = np.meshgrid(np.arange(k), np.arange(k), indexing="ij")
-        return pd.DataFrame(
-            {
-                "date": pdf["date"].iloc[0],
-                "a": a.ravel().astype("int32"),
-                "b": b.ravel().astype("int32"),
-                "rho": rho.ravel(),
-            }
-        )
 
-    return per_date
+
+def _pair_sums(k: int) -> list[Column]:
+    """Per-date sums behind every pair's Pearson correlation: the count, each
+    rank's sum and each product's sum (``i <= j``)."""
+    r = [F.col(f"r{i}") for i in range(k)]
+    sums = [F.count(F.lit(1)).alias("n")]
+    sums += [F.sum(r[i]).alias(f"s{i}") for i in range(k)]
+    sums += [F.sum(r[i] * r[j]).alias(f"p{i}_{j}") for i in range(k) for j in range(i, k)]
+    return sums
+
+
+def _rho() -> Column:
+    """Pearson correlation of one pair's ranks from its per-date sums; NULL
+    when either side is constant over the date's common tickers."""
+    n = F.col("n").cast("double")
+    cov = n * F.col("s_ab") - F.col("s_a") * F.col("s_b")
+    var_a = n * F.col("s_aa") - F.col("s_a") * F.col("s_a")
+    var_b = n * F.col("s_bb") - F.col("s_b") * F.col("s_b")
+    return F.when((var_a > 0) & (var_b > 0), cov / F.sqrt(var_a * var_b))
 
 
 def factor_correlation(
@@ -101,29 +102,43 @@ def factor_correlation(
     names = list(names)
     k = len(names)
     spark = signals.sparkSession
-    idx = spark.createDataFrame([(n, i) for i, n in enumerate(names)], "factor string, i int")
-    s = signals.filter(F.col("factor").isin(names))
-    common = common_universe(s, names, min_names).select("date", "ticker")
-    ranks = (
-        factor_ranks(s)
-        .join(common, ["date", "ticker"], "left_semi")
-        .join(F.broadcast(idx), "factor")
-        .select("date", "ticker", "i", "rk")
+    per_date = (
+        _common_rows(signals, names, min_names)
+        .groupBy("date")
+        .agg(*_pair_sums(k))
+        .filter(F.col("n") >= F.lit(min_names))
     )
-    rhos = ranks.groupBy("date").applyInPandas(
-        _date_correlations(k), "date date, a int, b int, rho double"
-    )
-    agg = rhos.groupBy("a", "b").agg(
+    # one row per date and unordered pair, carrying only that pair's sums
+    pairs = per_date.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(i).alias("a"),
+                        F.lit(j).alias("b"),
+                        F.col("n").alias("n"),
+                        F.col(f"s{i}").alias("s_a"),
+                        F.col(f"s{j}").alias("s_b"),
+                        F.col(f"p{i}_{i}").alias("s_aa"),
+                        F.col(f"p{j}_{j}").alias("s_bb"),
+                        F.col(f"p{i}_{j}").alias("s_ab"),
+                    )
+                    for i in range(k)
+                    for j in range(i, k)
+                ]
+            )
+        )
+    ).select("a", "b", _rho().alias("rho"))
+    agg = pairs.groupBy("a", "b").agg(
         F.count(F.lit(1)).alias("n_dates"),
         F.count("rho").alias("n_defined"),
         F.avg("rho").alias("mean_rho"),
     )
-    grid = (
-        spark.createDataFrame([(i, n) for i, n in enumerate(names)], "a int, factor_a string")
-        .select("a", "factor_a", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("b"))
+    grid = spark.createDataFrame(
+        [(min(i, j), max(i, j), a, b) for i, a in enumerate(names) for j, b in enumerate(names)],
+        "a int, b int, factor_a string, factor_b string",
     )
-    names_b = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "b int, factor_b string")
-    out = grid.join(F.broadcast(names_b), "b").join(agg, ["a", "b"], "left")
+    out = grid.join(agg, ["a", "b"], "left")
     n_dates = F.coalesce("n_dates", F.lit(0)).cast("bigint")
     corr = (
         F.when(n_dates == 0, F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(F.lit(0.0)))
