@@ -4,12 +4,15 @@ Each factor computes a raw value per ticker and session from the dense panel
 and is then ranked across tickers each session (average rank of ties divided by
 the count of defined values), so a higher rank is more bullish.
 
-Plan shape for :func:`factor_panel`: one set of per-ticker windows for every
-raw value on the panel's ticker partitioning; one shuffle by date for the two
-cross-sectional ranks RSI divergence needs and one back by ticker for its
-rolling correlation; then the applyInPandas pass for the exponential averages
-on that same ticker partitioning; finally a single ``unpivot`` and one ranking
-shuffle by ``(factor, date)`` for all ten factors together.
+Plan shape for :func:`factor_panel`: the panel arrives hash-partitioned by
+ticker.  One set of per-ticker windows computes the eight factors that are
+windows over a ticker's own history, on that partitioning without a shuffle,
+and is unpivoted to long rows.  Two narrow branches read the same panel: MACD
+(``applyInPandas`` over ``(date, ticker, close)`` grouped on the existing
+ticker partitioning) and RSI divergence, whose ``(date, ticker, close, rsi)``
+moves to the ``date`` partitioning for its two cross-sectional ranks and back
+by ticker for its rolling correlation.  The three are unioned and ranked with
+one shuffle by ``(factor, date)`` for all ten factors together.
 """
 
 from __future__ import annotations
@@ -28,7 +31,7 @@ from factorlane.operators.timeseries import (
     add_ema_columns,
     filled_close,
     rolling_corr_col,
-    rolling_max,
+    with_trailing_max,
     rolling_mean,
     rolling_std,
     with_price_changes,
@@ -84,7 +87,8 @@ def _rsi(period: int) -> Column:
 
 def _raw_expressions(p: FactorParams) -> dict[str, Callable[[], Column]]:
     """Raw value of each factor except RSI divergence and MACD, as columns over
-    the base panel (``_f``, ``_r1``, ``diff``, ``log_diff`` present)."""
+    the base panel (``_f``, ``_r1``, ``diff``, ``log_diff`` and, for the 52-week
+    high, ``_high`` present)."""
     return {
         "momentum": lambda: _ret(p.momentum_long) - _ret(p.momentum_skip),
         "reversal": lambda: F.lit(0.0) - _ret(p.reversal_window),
@@ -98,7 +102,7 @@ def _raw_expressions(p: FactorParams) -> dict[str, Callable[[], Column]]:
         - rolling_mean(
             safe_div(F.abs(F.col("_r1")), F.col("close") * F.col("volume")), p.amihud_window
         ),
-        "52w_high": lambda: safe_div(F.col("close"), rolling_max(F.col("close"), p.high_window)),
+        "52w_high": lambda: safe_div(F.col("close"), F.col("_high")),
         "bollinger": lambda: _bollinger(p.bollinger_window, p.bollinger_n_std),
     }
 
@@ -117,57 +121,116 @@ def with_base_columns(panel: DataFrame) -> DataFrame:
     return with_price_changes(p)
 
 
-def raw_factors_wide(
+BRANCH_FACTORS = ("rsi_divergence", "macd")
+"""Factors computed in their own narrow branch rather than the shared windows."""
+
+PER_TICKER_FACTORS = tuple(n for n in FACTOR_NAMES if n not in BRANCH_FACTORS)
+"""Factors computed together in one pass of per-ticker windows."""
+
+
+def per_ticker_raw(
     panel: DataFrame,
-    names: Sequence[str] = FACTOR_NAMES,
+    names: Sequence[str] = PER_TICKER_FACTORS,
     params: FactorParams = FactorParams(),
 ) -> DataFrame:
-    """``(date, ticker, <one raw column per factor>)`` over the panel.
-
-    Non-finite raw values are NULL.  Only the requested factors are computed.
-    """
-    names = list(names)
-    base = with_base_columns(panel)
+    """``(date, ticker, <one raw column per factor>)`` for the factors that are
+    windows over the ticker's own history.  Non-finite raw values are NULL.
+    The windows run on the panel's ticker partitioning without a shuffle."""
+    names = [n for n in names if n in PER_TICKER_FACTORS]
+    src = panel.select("date", "ticker", "session", "close", "volume")
+    if "52w_high" in names:
+        src = with_trailing_max(src, "close", params.high_window, "_high")
+    base = with_base_columns(src)
     exprs = _raw_expressions(params)
-    need_rsi = "rsi" in names or "rsi_divergence" in names
-    cols = [F.col("date"), F.col("ticker"), F.col("session"), F.col("close")]
-    computed = [n for n in names if n in exprs]
-    if need_rsi and "rsi" not in computed:
-        computed.append("rsi")
-    for n in computed:
-        cols.append(exprs[n]().alias(n))
-    wide = base.select(*cols)
+    wide = base.select("date", "ticker", *[exprs[n]().alias(n) for n in names])
     # clear non-finite values once, on materialised columns; adding 0.0 turns -0.0 into 0.0
-    wide = wide.select(
-        "date", "ticker", "session", "close",
-        *[(finite(n) + F.lit(0.0)).alias(n) for n in computed],
+    return wide.select("date", "ticker", *[(finite(n) + F.lit(0.0)).alias(n) for n in names])
+
+
+def macd_raw(panel: DataFrame, params: FactorParams = FactorParams()) -> DataFrame:
+    """``(date, ticker, macd)``: the MACD histogram in price units.
+
+    Its own narrow branch: only ``(date, ticker, close)`` crosses to Python,
+    grouped on the panel's existing ticker partitioning.
+    """
+    slim = panel.select("date", "ticker", "close")
+    out = add_ema_columns(slim, macd=(params.macd_fast, params.macd_slow, params.macd_signal))
+    return out.select("date", "ticker", (finite("macd") + F.lit(0.0)).alias("macd"))
+
+
+def rsi_divergence_raw(panel: DataFrame, params: FactorParams = FactorParams()) -> DataFrame:
+    """``(date, ticker, rsi_divergence)``: the negated trailing correlation of
+    a ticker's cross-sectional RSI rank with its close rank.
+
+    Its own narrow branch: only ``(date, ticker, close, rsi)`` moves to the
+    ``date`` partitioning for the two cross-sectional ranks and back to the
+    ``ticker`` partitioning for the rolling correlation.
+    """
+    p = with_price_changes(panel.select("date", "ticker", "close"))
+    slim = p.select("date", "ticker", "close", (finite(_rsi(params.rsi_period)) + F.lit(0.0)).alias("rsi"))
+    ranked = slim.select(
+        "date",
+        "ticker",
+        percentile_rank("rsi", ["date"]).alias("_rsi_rank"),
+        percentile_rank("close", ["date"]).alias("_close_rank"),
     )
-    if "rsi_divergence" in names:
-        wide = (
-            wide.withColumn("_rsi_rank", percentile_rank("rsi", ["date"]))
-            .withColumn("_close_rank", percentile_rank("close", ["date"]))
-            .withColumn(
-                "rsi_divergence",
-                F.lit(0.0) - rolling_corr_col("_rsi_rank", "_close_rank", params.divergence_window),
+    div = F.lit(0.0) - rolling_corr_col("_rsi_rank", "_close_rank", params.divergence_window)
+    return ranked.select("date", "ticker", (finite(div) + F.lit(0.0)).alias("rsi_divergence"))
+
+
+def raw_factors_long(
+    panel: DataFrame,
+    names: Sequence[str] = FACTOR_NAMES,
+    params: FactorParams = FactorParams(),
+) -> DataFrame:
+    """``(factor, date, ticker, raw)`` for every requested factor, one row where
+    the raw value is defined.  The per-ticker factors are unpivoted from one
+    windowed pass; RSI divergence comes from its own branch and is unioned in,
+    so no join is needed."""
+    names = list(names)
+    parts = []
+    own = [n for n in names if n in PER_TICKER_FACTORS]
+    if own:
+        parts.append(
+            per_ticker_raw(panel, own, params)
+            .unpivot(["date", "ticker"], own, "factor", "raw")
+            .select("factor", "date", "ticker", "raw")
+        )
+    branches = {"rsi_divergence": rsi_divergence_raw, "macd": macd_raw}
+    for name in (n for n in names if n in branches):
+        parts.append(
+            branches[name](panel, params).select(
+                F.lit(name).alias("factor"), "date", "ticker", F.col(name).alias("raw")
             )
-            .withColumn("rsi_divergence", finite("rsi_divergence"))
-            .drop("_rsi_rank", "_close_rank")
         )
+    long = parts[0]
+    for part in parts[1:]:
+        long = long.unionByName(part)
+    return long.filter(F.col("raw").isNotNull())
+
+
+def raw_factors_wide(
+    panel: DataFrame,
+    names: Sequence[str] = FACTOR_NAMES,
+    params: FactorParams = FactorParams(),
+) -> DataFrame:
+    """``(date, ticker, <one raw column per factor>)`` over the panel, one row
+    per panel row.  Non-finite raw values are NULL.  For inspecting a few
+    factors side by side; :func:`factor_panel` uses the long form."""
+    names = list(names)
+    own = [n for n in names if n in PER_TICKER_FACTORS]
+    wide = per_ticker_raw(panel, own, params)
+    if "rsi_divergence" in names:
+        wide = wide.join(rsi_divergence_raw(panel, params), ["date", "ticker"], "left")
     if "macd" in names:
-        # last, so the Python pass groups on the ticker partitioning the windows
-        # above already produced instead of adding a shuffle of its own
-        wide = add_ema_columns(wide, macd=(params.macd_fast, params.macd_slow, params.macd_signal))
-        wide = wide.withColumn("macd", finite("macd") + F.lit(0.0))
+        wide = wide.join(macd_raw(panel, params), ["date", "ticker"], "left")
     return wide.select("date", "ticker", *names)
 
 
-def rank_long(wide: DataFrame, names: Sequence[str], keep_rank: bool = False) -> DataFrame:
-    """Unpivot raw factor columns to ``(factor, date, ticker, raw)`` and rank
-    each factor across tickers per date into ``signal``.  With ``keep_rank``,
-    also returns the unscaled average rank as ``avg_rank``."""
-    long = wide.unpivot(["date", "ticker"], list(names), "factor", "raw").filter(
-        F.col("raw").isNotNull()
-    )
+def rank_long(long: DataFrame, keep_rank: bool = False) -> DataFrame:
+    """Rank each factor's raw values ``(factor, date, ticker, raw)`` across
+    tickers per date into ``signal``.  With ``keep_rank``, also returns the
+    unscaled average rank as ``avg_rank``."""
     out = long.withColumn("avg_rank", average_rank("raw", ["factor", "date"])).withColumn(
         "signal", F.col("avg_rank") / group_count("raw", ["factor", "date"])
     )
@@ -183,7 +246,7 @@ def factor_panel(
 ) -> DataFrame:
     """All requested built-in factors as one long table
     ``(factor, date, ticker, raw, signal)``, one row where raw is defined."""
-    return rank_long(raw_factors_wide(panel, names, params), names, keep_rank)
+    return rank_long(raw_factors_long(panel, names, params), keep_rank)
 
 
 def single_factor(panel: DataFrame, name: str, params: FactorParams = FactorParams()) -> DataFrame:

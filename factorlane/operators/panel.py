@@ -210,12 +210,12 @@ class ResearchPanel:
         every branch of a report reads them instead of recomputing them.  The
         checkpoint keeps the ticker partitioning, so later windows still need
         no shuffle."""
-        from factorlane.session import ensure_checkpoint_dir
+        from factorlane.session import checkpoint_partitioned, ensure_checkpoint_dir
 
         ensure_checkpoint_dir(self.bars.sparkSession)
         self.calendar = self.calendar.checkpoint()
         self.tickers = self.tickers.checkpoint()
-        self.bars = self.bars.checkpoint()
+        self.bars = checkpoint_partitioned(self.bars)
         return self
 
     @property

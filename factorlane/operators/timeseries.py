@@ -94,6 +94,35 @@ def rolling_max(x: Column, n: int) -> Column:
     return F.when(full_window(x, n), F.max(x).over(trailing(n)))
 
 
+def with_trailing_max(df: DataFrame, x: str, n: int, name: str) -> DataFrame:
+    """Adds ``name``: the maximum of the ticker's last ``n`` values of ``x``,
+    NULL unless all ``n`` are defined; the same values as :func:`rolling_max`.
+
+    A sliding frame re-aggregates its ``n`` rows at every row, which for a
+    year-long window is most of the cost of the factors.  Here the maximum over
+    ``2k`` rows is the larger of two ``k``-row maxima ``k`` rows apart, so
+    ``log2(n)`` passes of a one-row lag build it, each linear in the rows, and
+    completeness compares running counts of missing values ``n`` rows apart.
+    """
+    w = by_ticker()
+    v = F.col(x)
+    out = (
+        df.withColumn("_miss", F.sum(F.when(v.isNull(), 1).otherwise(0)).over(to_date()))
+        .withColumn("_pos", F.row_number().over(w))
+        .withColumn("_mx", v)
+    )
+    span = 1
+    while 2 * span <= n:
+        out = out.withColumn("_mx", F.greatest(F.col("_mx"), F.lag("_mx", span).over(w)))
+        span *= 2
+    if span < n:
+        out = out.withColumn("_mx", F.greatest(F.col("_mx"), F.lag("_mx", n - span).over(w)))
+    full = (F.col("_pos") >= F.lit(n)) & (
+        F.col("_miss") == F.coalesce(F.lag("_miss", n).over(w), F.lit(0))
+    )
+    return out.withColumn(name, F.when(full, F.col("_mx"))).drop("_miss", "_pos", "_mx")
+
+
 def with_rolling_stats(panel: DataFrame, n: int = 20, x: str = "close") -> DataFrame:
     """Adds trailing ``mean``, ``std`` and ``max`` of ``x`` over ``n`` sessions."""
     c = F.col(x)

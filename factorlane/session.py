@@ -12,7 +12,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -37,6 +37,25 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
 
 
+def checkpoint_partitioned(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared folder, keeping its hash partitioning.
+
+    A checkpoint records the output partitioning of the plan that produced it,
+    but an adaptive plan reports none before it has run, so later operators
+    keyed like the data would shuffle it again.  The checkpoint is therefore
+    planned with adaptive execution off; the setting is restored afterwards.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    key = "spark.sql.adaptive.enabled"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        return df.checkpoint()
+    finally:
+        spark.conf.set(key, previous)
+
+
 def stable_token(*parts: object) -> str:
     """Short deterministic token naming a job's folder for the given inputs."""
     return hashlib.sha1("\x1f".join(map(str, parts)).encode()).hexdigest()[:12]

@@ -109,3 +109,27 @@ def test_price_changes_zero_close(make_panel):
     assert col(out, "diff") == [None, -10.0, 5.0, 1.0]
     ld = col(out, "log_diff")
     assert ld[1] is None and ld[2] is None and close_to(ld[3], math.log(6 / 5))
+
+
+@pytest.mark.parametrize("n", [1, 5, 7, 16])
+def test_trailing_max_matches_brute_force(make_panel, n):
+    import random
+
+    rnd = random.Random(n)
+    # gaps, repeated values, a ticker shorter than the window and an all-missing one
+    closes = {
+        "A": [None if rnd.random() < 0.1 else float(rnd.randint(1, 9)) for _ in range(60)],
+        "B": [float(rnd.randint(1, 3)) for _ in range(60)],
+        "C": [5.0] * min(n - 1, 3) or [5.0],
+        "D": [None] * 10,
+    }
+    p = make_panel(closes)
+    got = ts.with_trailing_max(p, "close", n, "hi")
+    for t, vals in closes.items():
+        want = [
+            max(vals[i - n + 1 : i + 1]) if i >= n - 1 and None not in vals[i - n + 1 : i + 1] else None
+            for i in range(len(vals))
+        ]
+        assert col(got.filter(F.col("ticker") == t), "hi") == want
+        slow = p.filter(F.col("ticker") == t).withColumn("hi", ts.rolling_max(F.col("close"), n))
+        assert col(slow, "hi") == want
