@@ -169,20 +169,16 @@ class FactorReport:
         outputs intact."""
         spark = self.signals.sparkSession
         paths = {}
-        parts = [
-            ("ic_series", lambda: self.ic_series),
-            ("bucket_returns", lambda: self.bucket_returns),
-            ("equity", lambda: self.equity),
-        ]
-        for name, make in parts:
+        derived = ("ic_summary", "ic_decay", "long_short_returns", "long_short_drawdown", "performance",
+                   "max_drawdown", "summary", "equity")
+        for name in ("ic_series", "bucket_returns", "equity"):
             path = f"{out_dir}/{name}"
-            make().write.mode("overwrite").parquet(path)
+            getattr(self, name).write.mode("overwrite").parquet(path)
             paths[name] = path
-        self.__dict__["ic_series"] = spark.read.parquet(paths["ic_series"])
-        self.__dict__["bucket_returns"] = spark.read.parquet(paths["bucket_returns"])
-        for k in ("ic_summary", "ic_decay", "long_short_returns", "long_short_drawdown", "performance",
-                  "max_drawdown", "summary", "equity"):
-            self.__dict__.pop(k, None)
+            # later parts read the written table instead of recomputing its plan
+            for k in derived:
+                self.__dict__.pop(k, None)
+            self.__dict__[name] = spark.read.parquet(path)
         if names is not None:
             path = f"{out_dir}/correlation"
             self.correlation(names).write.mode("overwrite").parquet(path)
