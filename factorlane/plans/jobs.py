@@ -57,6 +57,8 @@ def signal_report_of(spark: SparkSession, tables_dir: str, config: ReportConfig
 
 
 def builtin_signals(panel: pn.ResearchPanel) -> DataFrame:
+    """The ten built-in factors; pass a pinned panel, since the factor
+    branches each read it."""
     return fa.factor_panel(panel.bars)
 
 
@@ -230,13 +232,13 @@ factor_bollinger = _single("bollinger")
 def factor_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All ten factors; the factor table is written and read back."""
     path = f"{run_dir(spark, 'factor_panel')}/factors"
-    builtin_signals(research_panel(spark, tables_dir)).write.parquet(path)
+    builtin_signals(research_panel(spark, tables_dir, pin=True)).write.parquet(path)
     return spark.read.parquet(path)
 
 
 def _pinned_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
-    return builtin_signals(research_panel(spark, tables_dir)).checkpoint()
+    return builtin_signals(research_panel(spark, tables_dir, pin=True)).checkpoint()
 
 
 def common_universe(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -249,7 +251,7 @@ def factor_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ticker_factor_view(spark: SparkSession, tables_dir: str, ticker: str | None = None) -> DataFrame:
     tk = first_listed_ticker(spark, tables_dir) if ticker is None else ticker
-    return dg.ticker_factor_view(builtin_signals(research_panel(spark, tables_dir)), tk)
+    return dg.ticker_factor_view(builtin_signals(research_panel(spark, tables_dir, pin=True)), tk)
 
 
 def universe_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
