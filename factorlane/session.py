@@ -2,9 +2,9 @@
 
 Jobs that write tables (the store, factor tables, report outputs) and jobs that
 cut lineage need a folder every executor can reach.  The library reads it from
-the session: ``spark.checkpoint.dir`` as configured for the cluster, or the
-directory set with ``SparkContext.setCheckpointDir``.  It never falls back to a
-machine-local temporary folder.
+the session: ``spark.checkpoint.dir`` as configured for the cluster, the directory
+set with ``SparkContext.setCheckpointDir``, or else a folder in the warehouse, which a
+cluster shares too.  It is never a machine-local temporary folder.
 """
 
 from __future__ import annotations
@@ -24,10 +24,7 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    raise RuntimeError(
-        "No shared folder configured: set spark.checkpoint.dir (or call "
-        "SparkContext.setCheckpointDir) to a folder every executor can reach."
-    )
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_shared"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
