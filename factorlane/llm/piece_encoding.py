@@ -12,6 +12,7 @@ only these are searched; for the others the cost of the second choice is enough.
 
 from __future__ import annotations
 
+import functools
 import heapq
 from array import array
 from collections.abc import Iterator
@@ -135,6 +136,12 @@ class PieceDecoder:
         return spelt.replace(SPACE, " ")[1:]
 
 
+@functools.cache
+def piece_encoder(model_path: str, n_best: int) -> PieceEncoder:
+    """One encoder for all tasks of a worker process, with the words it remembers."""
+    return PieceEncoder(PieceVocabulary.load(model_path), n_best)
+
+
 def encode_pieces(docs: DataFrame, model_path: str, n_best: int = N_BEST) -> DataFrame:
     """``docs`` with one more column, ``encoded``: the ``n_best`` best segmentations.
 
@@ -147,7 +154,7 @@ def encode_pieces(docs: DataFrame, model_path: str, n_best: int = N_BEST) -> Dat
 
     @F.pandas_udf(ENCODED)
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = PieceEncoder(PieceVocabulary.load(model_path), n_best)
+        encoder = piece_encoder(model_path, n_best)
         for texts in batches:
             rows = []
             for text in texts:

@@ -8,6 +8,7 @@ whose last piece is longest stays, as in the SentencePiece unigram encoder.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import pandas as pd
@@ -53,6 +54,12 @@ class PieceCounter:
         return sum(map(self.counts.__getitem__, segments)), float(sum(map(self.scores.__getitem__, segments)))
 
 
+@functools.cache
+def piece_counter(model_path: str) -> PieceCounter:
+    """One counter for all tasks of a worker process, with the words it remembers."""
+    return PieceCounter(PieceVocabulary.load(model_path))
+
+
 def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     """``docs`` with one more column, ``tokens``: fields ``n_tokens`` and ``score``.
 
@@ -63,7 +70,7 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
 
     @F.pandas_udf("n_tokens long, score double")
     def counted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        counter = PieceCounter(PieceVocabulary.load(model_path))
+        counter = piece_counter(model_path)
         for texts in batches:
             yield pd.DataFrame([counter.count(t) for t in texts], columns=["n_tokens", "score"])
 

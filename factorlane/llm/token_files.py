@@ -12,9 +12,10 @@ Layout: ``IDPLANE1``; the compressed planes; the index, compressed; its length a
 
 from __future__ import annotations
 
+import functools
 import json
-import os
 import uuid
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,9 +29,9 @@ from tokenizers import Tokenizer
 MARK = b"IDPLANE1"
 BLOCK = 1 << 16
 #: Words whose ids a task remembers before it starts afresh.
-REMEMBERED_WORDS = 700_000
-#: Documents tokenized together, and ids returned together.
-DOCS_AT_ONCE, IDS_AT_ONCE = 500, 2_000_000
+REMEMBERED_WORDS = 600_000
+#: Ids a reading task returns together, about.
+IDS_AT_ONCE = 2_000_000
 TOKENS = "doc_id long, start long, n_tokens long, ids binary"
 
 
@@ -112,29 +113,57 @@ def read_planes(file, size: int) -> Iterator[tuple[int, np.ndarray]]:
         held = held[count:]
 
 
-class WordTokenizer:
-    """Tokenizes texts word by word, remembering words.
+class WordTokenizer(dict):
+    """Tokenizes texts word by word, remembering the ids of words as bytes.
 
-    Exact for tokenizers that never join text across a space, which ``load`` checks.
+    That is exact for tokenizers that split text at spaces and between letters and marks,
+    and fold case.  ``by_word`` says whether this one does; if not, texts are taken whole.
     """
 
     def __init__(self, path: str):
+        super().__init__({"": b""})
         self.tokenizer = Tokenizer.from_file(path)
-        self.ids: dict[str, bytes] = {"": b""}
-        probe = "The cat's Über-naïve , test."
-        ids = self.tokenizer.encode(probe, add_special_tokens=False).ids
-        apart = [i for w in probe.split(" ") for i in self.tokenizer.encode(w, add_special_tokens=False).ids]
-        self.by_word = ids == apart
-
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        """Ids of each text; none for NULL."""
-        if len(self.ids) > REMEMBERED_WORDS:
-            self.ids = {"": b""}
-        words = [(t or "").replace("\n", " ").split(" ") if self.by_word else [t or ""] for t in texts]
-        if new := list(set().union(*words).difference(self.ids)):
-            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.ids.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
-        return [np.frombuffer(b"".join(map(self.ids.__getitem__, w)), "<u4") for w in words]
+        self.merge = self.tokenizer.model.tokenize
+        probe, parts = "The cat's Über-naïve, Test.", ["the", "cat's", "Über-naïve", ",", "test", "."]
+        self.by_word = True
+        self.by_word = self._whole(probe) == b"".join(map(self._whole, parts)) == b"".join(map(self._word, probe.split()))
+
+    def _whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _word(self, word: str) -> bytes:
+        """Letters go straight to the merge rules; a full stop or comma behind them is a token of its own."""
+        letters, mark = (word[:-1], word[-1]) if word[-1] in ".," else (word, "")
+        if not letters.isalpha():
+            return self._whole(word)
+        if mark:
+            return self[letters] + self[mark]
+        if not letters.isascii():
+            return self._whole(letters)
+        return array("I", [t.id for t in self.merge(letters.lower())]).tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        if len(word) == 1 or not self.by_word:
+            ids = self._whole(word)
+        else:
+            ids = self._word(word)
+        self[word] = ids
+        return ids
+
+    def ids(self, text: str | None) -> np.ndarray:
+        """Ids of a text; none for NULL."""
+        if not self.by_word:
+            return np.frombuffer(self._whole(text or ""), "<u4")
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
+            self[""] = b""
+        return np.frombuffer(b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" "))), "<u4")
+
+
+@functools.cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a worker process, with the words it remembers."""
+    return WordTokenizer(path)
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int = 2, bits: bool = False) -> DataFrame:
@@ -150,22 +179,20 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
     spark = docs.sparkSession
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         batch = next(batches, None)
         if batch is None:
             return
-        tokenizer, end = WordTokenizer(tokenizer_path), np.array([end_id], "<u4")
+        tokenizer, end = word_tokenizer(tokenizer_path), np.array([end_id], "<u4")
         files, root = pyarrow.fs.FileSystem.from_uri(folder)
         files.create_dir(root, recursive=True)
         name, first, n_ids = f"ids-{uuid.uuid4().hex}.planes", int(batch["doc_id"].iloc[0]), 0
         with files.open_output_stream(f"{root}/{name}", compression=None) as out:
             writer = PlaneWriter(out, bits)
             while batch is not None:
-                for at in range(0, len(batch), DOCS_AT_ONCE):
-                    part = batch.iloc[at : at + DOCS_AT_ONCE]
-                    for doc_id, ids in zip(part["doc_id"], tokenizer.encode(part["text"].tolist())):
-                        writer.add(doc_id, np.append(ids, end))
-                        n_ids += len(ids) + 1
+                for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                    ids = np.append(tokenizer.ids(text), end)
+                    writer.add(doc_id, ids)
+                    n_ids += len(ids)
                 batch = next(batches, None)
             writer.close()
             size = out.tell()
