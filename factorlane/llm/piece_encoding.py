@@ -20,15 +20,24 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from factorlane.llm.pieces import SPACE, PieceVocabulary
 
 N_BEST = 2
 #: Segmented words a task remembers before it starts afresh.
 REMEMBERED_WORDS = 400_000
-ENCODED = "ids array<int>, scores array<double>, alternatives array<array<int>>"
+#: Documents encoded and returned together; their ids take far more room than their texts.
+ROWS_AT_ONCE = 200
+ENCODED = (
+    T.StructType()
+    .add("ids", T.ArrayType(T.IntegerType()))
+    .add("scores", T.ArrayType(T.DoubleType()))
+    .add("alternatives", T.ArrayType(T.ArrayType(T.IntegerType())))
+)
 
 
 class PieceEncoder:
@@ -152,17 +161,25 @@ def encode_pieces(docs: DataFrame, model_path: str, n_best: int = N_BEST) -> Dat
     has fewer segmentations.  NULL and empty texts have no ids and one score, 0.
     """
 
-    @F.pandas_udf(ENCODED)
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    docs = docs.drop("encoded")
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(model_path, n_best)
-        for texts in batches:
-            rows = []
-            for text in texts:
-                (best, ids), *others = encoder.encode(text)
-                rows.append((ids, [best, *(s for s, _ in others)], [o for _, o in others]))
-            yield pd.DataFrame(rows, columns=["ids", "scores", "alternatives"])
-
-    return docs.withColumn("encoded", encoded("text"))
+        for batch in batches:
+            for at in range(0, len(batch), ROWS_AT_ONCE):
+                rows = batch.slice(at, ROWS_AT_ONCE)
+                found = [encoder.encode(text) for text in rows["text"].to_pylist()]
+                encoded = pa.StructArray.from_arrays(
+                    [
+                        pa.array([r[0][1] for r in found], pa.list_(pa.int32())),
+                        pa.array([[score for score, _ in r] for r in found], pa.list_(pa.float64())),
+                        pa.array([[ids for _, ids in r[1:]] for r in found], pa.list_(pa.list_(pa.int32()))),
+                    ],
+                    ["ids", "scores", "alternatives"],
+                )
+                yield pa.RecordBatch.from_arrays([*rows.columns, encoded], [*rows.schema.names, "encoded"])
+
+    return docs.mapInArrow(encode, T.StructType([*docs.schema.fields, T.StructField("encoded", ENCODED)]))
 
 
 def decode_pieces(encoded: DataFrame, model_path: str, ids: str = "encoded.ids") -> DataFrame:

@@ -90,7 +90,9 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     text counts as empty.  Shards hold counts of documents that are at most one apart;
     ``slot`` numbers each shard's documents from 0 without gaps.  Copies of a text lie in
     one shard as far as the counts allow: a text with more copies than a shard holds is
-    spread over several.  With fewer documents than shards some shards stay empty.
+    spread over several.  Moves need room: the more documents are copies, the less room is
+    left beside them, and the more texts stay spread.  With fewer documents than shards
+    some shards stay empty.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
