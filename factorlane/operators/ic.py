@@ -243,6 +243,27 @@ def ic_decay(ic: DataFrame, factors: DataFrame, horizons: Iterable[int] | None =
     return grid.join(means, ["factor", "horizon"], "left").select("factor", "horizon", "mean_ic")
 
 
+def ic_half_life(decay: DataFrame) -> DataFrame:
+    """``(factor, mean_ic_1, first_half, half_life)`` from the rows of :func:`ic_decay`.
+
+    ``first_half`` is the shortest horizon at which the mean IC is at most half its
+    1-session value, ``half_life`` where a straight line from the horizon before it
+    crosses one half.  Both are NULL if that never happens or the 1-session IC is
+    missing or zero."""
+    points = decay.groupBy("factor").agg(
+        F.max(F.when(F.col("horizon") == 1, F.col("mean_ic"))).alias("mean_ic_1"),
+        F.sort_array(F.collect_list(F.when(F.col("mean_ic").isNotNull(), F.struct("horizon", "mean_ic")))).alias("p"),
+    )
+    ratios = points.withColumn(
+        "p",
+        F.transform("p", lambda x: F.struct(x["horizon"].alias("h"), F.try_divide(x["mean_ic"], "mean_ic_1").alias("r"))),
+    )
+    crossed = ratios.withColumn("at", F.array_position(F.transform("p", lambda x: F.coalesce(x["r"] <= 0.5, F.lit(False))), True))
+    after, before = F.get("p", F.col("at").cast("int") - 1), F.get("p", F.col("at").cast("int") - 2)
+    line = before["h"] + (before["r"] - 0.5) / (before["r"] - after["r"]) * (after["h"] - before["h"])
+    return crossed.select("factor", "mean_ic_1", after["h"].alias("first_half"), line.alias("half_life"))
+
+
 def rolling_ic(ic: DataFrame, window: int = ROLLING_IC_WINDOW, horizon: int = 1) -> DataFrame:
     """``(factor, date, ic, rolling_ic)``: mean of the last ``window`` defined
     ICs, NULL until that many exist."""

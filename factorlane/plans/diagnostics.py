@@ -17,25 +17,27 @@ from factorlane.operators import portfolios as pf
 from factorlane.operators.panel import ResearchPanel
 from factorlane.plans.report import FactorReport
 
-MAX_WIDE_COLUMNS = 10_000
-"""A wide export holds one column per ticker; beyond this it is refused."""
 
+def pivot_wide(rows: DataFrame, value: str = "close", tickers: list[str] | None = None) -> DataFrame:
+    """One row per date, dates ascending, with the values of that date's tickers.
 
-def pivot_wide(rows: DataFrame, value: str = "close") -> DataFrame:
-    """One row per date, one column per ticker (named by the ticker), dates
-    ascending.  For export of modest universes: the ticker list is gathered to
-    plan the columns and is refused above ``MAX_WIDE_COLUMNS``."""
-    tickers = sorted(r[0] for r in rows.select("ticker").distinct().collect())
-    if len(tickers) > MAX_WIDE_COLUMNS:
-        raise ValueError(f"{len(tickers)} tickers exceed the wide export limit of {MAX_WIDE_COLUMNS}")
-    return rows.groupBy("date").pivot("ticker", tickers).agg(F.first(value)).orderBy("date")
+    Without ``tickers``, column ``by_ticker`` maps each ticker to its value, however many
+    there are.  With a list, each of its tickers gets a column of its own."""
+    if tickers is not None:
+        return rows.groupBy("date").pivot("ticker", tickers).agg(F.first(value)).orderBy("date")
+    cells = rows.filter(F.col("ticker").isNotNull()).groupBy("date", "ticker").agg(F.max(value).alias("v"))
+    by_ticker = F.map_from_entries(F.sort_array(F.collect_list(F.struct("ticker", "v"))))
+    return cells.groupBy("date").agg(by_ticker.alias("by_ticker")).orderBy("date")
 
 
 def unpivot_bars(wide: DataFrame, value: str = "close") -> DataFrame:
-    """Long ``(date, ticker, <value>)`` rows from a wide date-by-ticker table,
-    dropping NULL and NaN cells."""
-    cols = [c for c in wide.columns if c != "date"]
-    long = wide.unpivot("date", [F.col(f"`{c}`") for c in cols], "ticker", value)
+    """Long ``(date, ticker, <value>)`` rows from a table that :func:`pivot_wide`
+    made in either form, dropping NULL and NaN cells."""
+    if "by_ticker" in wide.columns:
+        long = wide.select("date", F.explode("by_ticker").alias("ticker", value))
+    else:
+        cols = [c for c in wide.columns if c != "date"]
+        long = wide.unpivot("date", [F.col(f"`{c}`") for c in cols], "ticker", value)
     v = F.col(value)
     return long.filter(v.isNotNull() & ~F.isnan(v)).select("date", "ticker", value)
 

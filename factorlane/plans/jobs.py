@@ -26,6 +26,7 @@ from factorlane.plans.report import FactorReport, ReportConfig, grade_factors as
 from factorlane.session import ensure_checkpoint_dir, job_dir, run_dir
 from factorlane.sources import store as st
 from factorlane.sources.feed import normalize_feed as _normalize_feed
+from factorlane.sources.signals import carry_forward as _carry_forward
 from factorlane.sources.signals import validate_signals as _validate
 from factorlane.sources.tables import Tables
 
@@ -75,8 +76,9 @@ def first_listed_ticker(spark: SparkSession, tables_dir: str) -> str:
 
 
 def scan_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    return st.scan_bars(t.prices, t.volumes)
+    """Every stored close and volume; tables that do not exist yet have no rows."""
+    prices, volumes = (st.read_bars(spark, f"{tables_dir}/{name}.parquet", name) for name in ("prices", "volumes"))
+    return st.scan_bars(prices, volumes)
 
 
 def normalize_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -309,6 +311,17 @@ def ic_decay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return signal_report_of(spark, tables_dir).ic_decay
 
 
+def ic_half_life(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How fast each caller signal's predictive power fades."""
+    return ic_ops.ic_half_life(signal_report_of(spark, tables_dir).ic_decay)
+
+
+def asof_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each caller signal carried forward over the sessions until its next value."""
+    bars = research_panel(spark, tables_dir).bars.filter(F.col("close").isNotNull())
+    return _carry_forward(caller_signals(spark, tables_dir), bars)
+
+
 def rolling_ic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ic_ops.rolling_ic(signal_report_of(spark, tables_dir).ic_series)
 

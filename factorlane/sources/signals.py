@@ -86,3 +86,22 @@ def validate_signals(signals: DataFrame) -> ValidatedSignals:
         .withColumn("n_values", F.count(F.lit(1)).over(Window.partitionBy(*KEY)))
     )
     return ValidatedSignals(clean=clean, quarantine=quarantine, key_stats=stats, raw=signals)
+
+
+def carry_forward(signals: DataFrame, bars: DataFrame) -> DataFrame:
+    """``(factor, date, ticker, signal, signal_date, age_days)``: for every factor and row of
+    ``bars`` (date, ticker), the ticker's latest signal on or before that date.
+
+    A value is repeated up to the day before the next one, so each signal meets only the
+    sessions it covers; nothing is looked up twice."""
+    following = Window.partitionBy("factor", "ticker").orderBy("date")
+    spans = signals.select(
+        "factor", "ticker", "signal", F.col("date").alias("signal_date"), F.lead("date").over(following).alias("until")
+    )
+    sessions = bars.groupBy("ticker").agg(F.sort_array(F.collect_set("date")).alias("sessions"))
+    covered = F.filter(
+        "sessions", lambda d: (d >= F.col("signal_date")) & (F.col("until").isNull() | (d < F.col("until")))
+    )
+    rows = spans.join(sessions, "ticker").withColumn("date", F.explode(covered))
+    age = F.date_diff("date", "signal_date").alias("age_days")
+    return rows.select("factor", "date", "ticker", "signal", "signal_date", age)
