@@ -8,24 +8,27 @@ character shorter, and so on.  The language with the highest sum over the text w
 
 from __future__ import annotations
 
+import functools
 import re
-from collections import Counter
+from array import array
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from factorlane.llm.recent_words import RecentWords
+
 LETTERS = re.compile(r"[^\W\d_]+")
 LONGEST_GRAM = 4
 #: Documents per language the model is fitted on, about.
 DOCS_PER_LANGUAGE = 1500
 #: Most frequent words kept per language.
 WORDS_PER_LANGUAGE = 15_000
-#: Scored words a task remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+#: Scored words a worker process remembers.
+REMEMBERED_WORDS = 1_200_000
 UNKNOWN = "und"
 
 
@@ -37,9 +40,8 @@ def _grams(word: str, n: int) -> list[str]:
 @dataclass
 class LanguageModel:
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
-    remembered: dict[str, np.ndarray] = field(default_factory=dict, repr=False)
+    words: dict[str, tuple[float, ...]]
+    grams: dict[str, tuple[float, ...]]
 
     @classmethod
     def fit(cls, counts: list[tuple[str, str, int]]) -> LanguageModel:
@@ -57,38 +59,37 @@ class LanguageModel:
         tables = [_log_frequencies(t) for t in [words, *grams[1:]]]
         return cls(languages, tables[0], {g: v for t in tables[1:] for g, v in t.items()})
 
-    def word_score(self, word: str) -> np.ndarray:
+    @functools.cached_property
+    def known(self) -> RecentWords:
+        return RecentWords(lambda word: array("d", self.word_score(word)).tobytes(), REMEMBERED_WORDS)
+
+    def word_score(self, word: str) -> tuple[float, ...]:
         """Log frequency of a word in every language, relative to the best."""
         if (known := self.words.get(word)) is not None:
             return known
         for n in range(LONGEST_GRAM, 0, -1):
             if found := [v for g in _grams(word, n) if (v := self.grams.get(g)) is not None]:
-                return sum(found) / len(found)
-        return np.zeros(len(self.languages))
+                return tuple(sum(scores) / len(found) for scores in zip(*found))
+        return (0.0,) * len(self.languages)
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language and its probability among those learned; ``und`` without a letter."""
         words = LETTERS.findall(text.lower()) if text else []
         if not words or not self.languages:
             return UNKNOWN, 0.0
-        seen, total = self.remembered, np.zeros(len(self.languages))
-        for word, n in Counter(words).items():
-            if (score := seen.get(word)) is None:
-                if len(seen) >= REMEMBERED_WORDS:
-                    seen.clear()
-                score = seen[word] = self.word_score(word)
-            total += n * score
+        scores = np.frombuffer(b"".join(map(self.known.__getitem__, words)))
+        total = scores.reshape(len(words), -1).sum(axis=0)
         best = int(total.argmax())
         return self.languages[best], float(1 / np.exp(np.maximum(total - total[best], -700)).sum())
 
 
-def _log_frequencies(counts: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+def _log_frequencies(counts: dict[str, np.ndarray]) -> dict[str, tuple[float, ...]]:
     """Smoothed log frequencies; each entry's best language stands at zero."""
     if not counts:
         return {}
     table = np.stack(list(counts.values())) + 0.1
     table = np.log(table / table.sum(axis=0))
-    return dict(zip(counts, table - table.max(axis=1, keepdims=True)))
+    return dict(zip(counts, map(tuple, (table - table.max(axis=1, keepdims=True)).tolist())))
 
 
 def fit_language_model(examples: DataFrame) -> LanguageModel:

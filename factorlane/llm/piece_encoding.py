@@ -26,10 +26,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from factorlane.llm.pieces import SPACE, PieceVocabulary
+from factorlane.llm.recent_words import RecentWords
 
 N_BEST = 2
-#: Segmented words a task remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+#: Segmented words a worker process remembers.
+REMEMBERED_WORDS = 800_000
 #: Documents encoded and returned together; their ids take far more room than their texts.
 ROWS_AT_ONCE = 200
 ENCODED = (
@@ -43,9 +44,7 @@ ENCODED = (
 class PieceEncoder:
     def __init__(self, vocabulary: PieceVocabulary, n_best: int = N_BEST):
         self.vocabulary, self.n_best = vocabulary, n_best
-        self.ids: dict[str, bytes] = {}
-        self.score: dict[str, float] = {}
-        self.gap: dict[str, float] = {}
+        self.known = RecentWords(self.best_path, REMEMBERED_WORDS)
 
     def n_best_paths(self, segment: str) -> list[tuple[float, tuple[int, ...]]]:
         """Up to N (score, ids) of a segment, best first; of equal ones, longer last pieces first."""
@@ -81,8 +80,8 @@ class PieceEncoder:
             last.append(best_piece)
         return scores, last
 
-    def _learn(self, segment: str) -> None:
-        """Best path of a segment, and how much its second best path loses against it."""
+    def best_path(self, segment: str) -> tuple[bytes, float, float]:
+        """Ids and score of a segment's best path, and how much the second best loses against it."""
         ending = self.vocabulary.lattice(segment)
         forward, last = self._forward(ending)
         best, at, path = forward[-1], len(segment), []
@@ -102,20 +101,14 @@ class PieceEncoder:
                     backward[start] = score
                 if (score := score + forward[start]) > second and piece is not on_path.get(end):
                     second = score
-        self.score[segment], self.gap[segment] = best, best - second
-        self.ids[segment] = array("i", chain.from_iterable(reversed(path))).tobytes()
+        return array("i", chain.from_iterable(reversed(path))).tobytes(), best, best - second
 
     def encode(self, text: str | None) -> list[tuple[float, np.ndarray]]:
         """Up to N (score, ids) of a text, best first."""
         segments = self.vocabulary.segments(text)
-        if len(self.ids) >= REMEMBERED_WORDS:
-            for known in (self.ids, self.score, self.gap):
-                known.clear()
-        for segment in set(segments).difference(self.ids):
-            self._learn(segment)
-        total = float(sum(map(self.score.__getitem__, segments)))
-        parts = list(map(self.ids.__getitem__, segments))
-        by_gap = zip(map(self.gap.__getitem__, segments), range(len(segments)))
+        parts, scores, gaps = zip(*map(self.known.__getitem__, segments)) if segments else ((), (), ())
+        total = float(sum(scores))
+        by_gap = zip(gaps, range(len(segments)))
         choices: list[tuple[float, tuple]] = [(0.0, ())]  # loss, ((segment, ids), ...)
         for gap, at in heapq.nsmallest(self.n_best - 1, by_gap):
             if gap == float("inf"):
@@ -125,7 +118,7 @@ class PieceEncoder:
             choices = heapq.nsmallest(self.n_best, choices + changed)
         out = []
         for loss, changes in choices:
-            made = parts.copy() if changes else parts
+            made = list(parts)
             for at, ids in changes:
                 made[at] = array("i", ids).tobytes()
             out.append((total - loss, np.frombuffer(b"".join(made), np.int32)))

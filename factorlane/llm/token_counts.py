@@ -9,23 +9,25 @@ whose last piece is longest stays, as in the SentencePiece unigram encoder.
 from __future__ import annotations
 
 import functools
+from array import array
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorlane.llm.pieces import PieceVocabulary
+from factorlane.llm.recent_words import RecentWords
 
-#: Counted words a task remembers before it starts afresh.
-REMEMBERED_WORDS = 600_000
+#: Counted words a worker process remembers.
+REMEMBERED_WORDS = 1_600_000
 
 
 class PieceCounter:
     def __init__(self, vocabulary: PieceVocabulary):
         self.vocabulary = vocabulary
-        self.counts: dict[str, int] = {}
-        self.scores: dict[str, float] = {}
+        self.known = RecentWords(lambda segment: array("d", self.best(segment)).tobytes(), REMEMBERED_WORDS)
 
     def best(self, segment: str) -> tuple[float, int]:
         """Score and number of pieces of a segment's best path."""
@@ -46,12 +48,8 @@ class PieceCounter:
     def count(self, text: str | None) -> tuple[int, float]:
         """Number of pieces of a text and the score of its best segmentation."""
         segments = self.vocabulary.segments(text)
-        if len(self.counts) >= REMEMBERED_WORDS:
-            self.counts.clear()
-            self.scores.clear()
-        for segment in set(segments).difference(self.counts):
-            self.scores[segment], self.counts[segment] = self.best(segment)
-        return sum(map(self.counts.__getitem__, segments)), float(sum(map(self.scores.__getitem__, segments)))
+        score, count = np.frombuffer(b"".join(map(self.known.__getitem__, segments))).reshape(-1, 2).sum(axis=0)
+        return int(count), float(score)
 
 
 @functools.cache

@@ -26,10 +26,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from factorlane.llm.recent_words import RecentWords
+
 MARK = b"IDPLANE1"
 BLOCK = 1 << 16
-#: Words whose ids a task remembers before it starts afresh.
-REMEMBERED_WORDS = 600_000
+#: Words whose ids a worker process remembers.
+REMEMBERED_WORDS = 2_400_000
 #: Ids a reading task returns together, about.
 IDS_AT_ONCE = 2_000_000
 TOKENS = "doc_id long, start long, n_tokens long, ids binary"
@@ -113,7 +115,7 @@ def read_planes(file, size: int) -> Iterator[tuple[int, np.ndarray]]:
         held = held[count:]
 
 
-class WordTokenizer(dict):
+class WordTokenizer:
     """Tokenizes texts word by word, remembering the ids of words as bytes.
 
     That is exact for tokenizers that split text at spaces and between letters and marks,
@@ -121,11 +123,10 @@ class WordTokenizer(dict):
     """
 
     def __init__(self, path: str):
-        super().__init__({"": b""})
+        self.words = RecentWords(self._word, REMEMBERED_WORDS)
         self.tokenizer = Tokenizer.from_file(path)
         self.merge = self.tokenizer.model.tokenize
         probe, parts = "The cat's Über-naïve, Test.", ["the", "cat's", "Über-naïve", ",", "test", "."]
-        self.by_word = True
         self.by_word = self._whole(probe) == b"".join(map(self._whole, parts)) == b"".join(map(self._word, probe.split()))
 
     def _whole(self, text: str) -> bytes:
@@ -133,31 +134,22 @@ class WordTokenizer(dict):
 
     def _word(self, word: str) -> bytes:
         """Letters go straight to the merge rules; a full stop or comma behind them is a token of its own."""
-        letters, mark = (word[:-1], word[-1]) if word[-1] in ".," else (word, "")
+        letters, mark = (word[:-1], word[-1]) if word[-1:] in (".", ",") else (word, "")
         if not letters.isalpha():
             return self._whole(word)
         if mark:
-            return self[letters] + self[mark]
+            return self.words[letters] + self.words[mark]
         if not letters.isascii():
             return self._whole(letters)
         return array("I", [t.id for t in self.merge(letters.lower())]).tobytes()
 
-    def __missing__(self, word: str) -> bytes:
-        if len(word) == 1 or not self.by_word:
-            ids = self._whole(word)
-        else:
-            ids = self._word(word)
-        self[word] = ids
-        return ids
-
     def ids(self, text: str | None) -> np.ndarray:
         """Ids of a text; none for NULL."""
         if not self.by_word:
             return np.frombuffer(self._whole(text or ""), "<u4")
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
-            self[""] = b""
-        return np.frombuffer(b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" "))), "<u4")
+        # bytes.lower folds A to Z alone, which no rule for other letters depends on
+        folded = (text or "").encode().lower().decode().replace("\n", " ")
+        return np.frombuffer(b"".join(map(self.words.__getitem__, folded.split(" "))), "<u4")
 
 
 @functools.cache

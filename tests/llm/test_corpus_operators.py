@@ -23,6 +23,7 @@ from factorlane.llm import (
     warc,
 )
 from factorlane.llm.pieces import PieceVocabulary
+from factorlane.llm.recent_words import RecentWords
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, rules string, overlap string"
 # Made up for the tests: repeated lines, symbols, odd white space, no text at all.
@@ -199,3 +200,12 @@ def test_empty_tables(spark):
     assert simhash.near_duplicates(docs).count() == 0
     assert sharding.assign_shards(docs).count() == 0
     assert language_id.identify_language(docs, language_id.fit_language_model(docs)).count() == 0
+
+
+def test_recent_words_stay_few_and_right():
+    asked = []
+    known = RecentWords(lambda word: asked.append(word) or word.upper(), limit=6)
+    for word in ["the", *"abcdefghij"]:
+        assert known[word] == word.upper() and known["the"] == "THE"
+        assert len(known) + len(known.older) <= 6
+    assert asked.count("the") == 1
