@@ -6,16 +6,14 @@ signals that date (before narrowing to the common tickers), and the Pearson
 correlation of every pair of factors' ranks over the common tickers is taken.
 The matrix is the mean over those dates.
 
-Plan shape: the signals are hash-partitioned once by ``date``.  Everything a
-date needs then runs inside that partitioning without another shuffle: the
-ranks and per-factor counts are one window by ``(factor, date)``, the common
-tickers one aggregate by ``(date, ticker)`` that pivots a ticker's ranks into
-one row, and the Pearson sums of every pair one partial/final aggregate by
-``date``.  No pairs of rows are emitted; the per-pair work is a fixed set of
-sums over each common row.  Ranks are multiples of 0.5, so the sums
+Plan shape: ranks and per-factor counts are one window by ``(factor, date)``;
+an aggregate by ``(date, ticker)`` puts a ticker's ranks into one array; and the
+Pearson sums are a partial/final aggregate by date and block pair.  Factors are
+taken in blocks of ``BLOCK``: each common row is repeated once per pair of blocks,
+so the number of sum columns stays the same however many factors there are.
+No pairs of rows are emitted.  Ranks are multiples of 0.5, so the sums
 ``n * S_ab - S_a * S_b`` are exact and the result does not depend on the
-partitioning.  A date's partition holds one cross-section per factor, so no
-task grows with the length of the history.
+partitioning.
 """
 
 from __future__ import annotations
@@ -28,6 +26,8 @@ from pyspark.sql import functions as F
 from factorlane.functions.ranking import average_rank
 
 MIN_NAMES = 10
+#: Factors whose pair sums are computed side by side.
+BLOCK = 5
 
 
 def factor_ranks(signals: DataFrame) -> DataFrame:
@@ -44,20 +44,17 @@ def factor_ranks(signals: DataFrame) -> DataFrame:
 
 
 def _common_rows(signals: DataFrame, names: Sequence[str], min_names: int) -> DataFrame:
-    """``(date, ticker, r0 .. r{k-1})``: one row per ticker defined in every
-    factor on a date where every factor has at least ``min_names`` defined
-    signals; ``r<i>`` is the rank of ``names[i]`` among all its signals."""
-    s = signals.filter(F.col("factor").isin(list(names))).repartition("date")
-    ranked = factor_ranks(s)
-    is_f = [F.col("factor") == F.lit(n) for n in names]
+    """``(date, ticker, ranks)``: one row per ticker defined in every factor on a
+    date where every factor has at least ``min_names`` defined signals;
+    ``ranks[i]`` is the rank of ``names[i]`` among all its signals."""
+    ranked = factor_ranks(signals.filter(F.col("factor").isin(list(names))))
     wide = ranked.groupBy("date", "ticker").agg(
-        *[F.max(F.when(c, F.col("rk"))).alias(f"r{i}") for i, c in enumerate(is_f)],
-        *[F.max(F.when(c, F.col("n_defined"))).alias(f"c{i}") for i, c in enumerate(is_f)],
+        F.min("n_defined").alias("fewest"),
+        *[F.max(F.when(F.col("factor") == F.lit(n), F.col("rk"))).alias(f"r{i}") for i, n in enumerate(names)],
     )
-    keep = F.lit(True)
-    for i in range(len(names)):
-        keep = keep & F.col(f"r{i}").isNotNull() & (F.col(f"c{i}") >= F.lit(min_names))
-    return wide.filter(keep).select("date", "ticker", *[f"r{i}" for i in range(len(names))])
+    ranks = F.array(*[f"r{i}" for i in range(len(names))])
+    whole = (F.col("fewest") >= F.lit(min_names)) & ~F.exists(ranks, F.isnull)
+    return wide.filter(whole).select("date", "ticker", ranks.alias("ranks"))
 
 
 def common_universe(signals: DataFrame, names: Sequence[str], min_names: int = MIN_NAMES) -> DataFrame:
@@ -72,14 +69,37 @@ def common_universe(signals: DataFrame, names: Sequence[str], min_names: int = M
     )
 
 
-def _pair_sums(k: int) -> list[Column]:
-    """Per-date sums behind every pair's Pearson correlation: the count, each
-    rank's sum and each product's sum (``i <= j``)."""
-    r = [F.col(f"r{i}") for i in range(k)]
+def _pair_sums(rows: DataFrame, k: int) -> DataFrame:
+    """``(date, a, b, n, s_a, s_b, s_aa, s_bb, s_ab)`` for every pair ``a <= b`` of
+    ``k`` factors: the count of common tickers and the sums of ranks and products."""
+    starts = range(0, k, BLOCK)
+    blocks = F.array(*[F.struct(F.lit(a).alias("a0"), F.lit(b).alias("b0")) for a in starts for b in starts if a <= b])
+    cells = range(min(k, BLOCK))
+    x = [f"x{i}" for i in cells]
+    y = [f"y{i}" for i in cells]
+    paired = rows.select("date", "ranks", F.inline(blocks)).select(
+        "date", "a0", "b0",
+        *[F.get("ranks", F.col("a0") + i).alias(x[i]) for i in cells],
+        *[F.get("ranks", F.col("b0") + i).alias(y[i]) for i in cells],
+    )
     sums = [F.count(F.lit(1)).alias("n")]
-    sums += [F.sum(r[i]).alias(f"s{i}") for i in range(k)]
-    sums += [F.sum(r[i] * r[j]).alias(f"p{i}_{j}") for i in range(k) for j in range(i, k)]
-    return sums
+    for c in x + y:
+        sums += [F.sum(c).alias(f"s_{c}"), F.sum(F.col(c) * F.col(c)).alias(f"q_{c}")]
+    sums += [F.sum(F.col(x[i]) * F.col(y[j])).alias(f"p{i}_{j}") for i in cells for j in cells]
+    pairs = F.array(
+        *[
+            F.struct(
+                (F.col("a0") + i).alias("a"), (F.col("b0") + j).alias("b"), "n",
+                F.col(f"s_{x[i]}").alias("s_a"), F.col(f"s_{y[j]}").alias("s_b"),
+                F.col(f"q_{x[i]}").alias("s_aa"), F.col(f"q_{y[j]}").alias("s_bb"),
+                F.col(f"p{i}_{j}").alias("s_ab"),
+            )
+            for i in cells
+            for j in cells
+        ]
+    )
+    summed = paired.groupBy("date", "a0", "b0").agg(*sums)
+    return summed.select("date", F.inline(pairs)).filter(f"a <= b and b < {k}")
 
 
 def _rho() -> Column:
@@ -100,35 +120,9 @@ def factor_correlation(
     undefined (a constant side) on any qualifying date; the identity matrix
     when no date qualifies."""
     names = list(names)
-    k = len(names)
     spark = signals.sparkSession
-    per_date = (
-        _common_rows(signals, names, min_names)
-        .groupBy("date")
-        .agg(*_pair_sums(k))
-        .filter(F.col("n") >= F.lit(min_names))
-    )
-    # one row per date and unordered pair, carrying only that pair's sums
-    pairs = per_date.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i).alias("a"),
-                        F.lit(j).alias("b"),
-                        F.col("n").alias("n"),
-                        F.col(f"s{i}").alias("s_a"),
-                        F.col(f"s{j}").alias("s_b"),
-                        F.col(f"p{i}_{i}").alias("s_aa"),
-                        F.col(f"p{j}_{j}").alias("s_bb"),
-                        F.col(f"p{i}_{j}").alias("s_ab"),
-                    )
-                    for i in range(k)
-                    for j in range(i, k)
-                ]
-            )
-        )
-    ).select("a", "b", _rho().alias("rho"))
+    sums = _pair_sums(_common_rows(signals, names, min_names), len(names))
+    pairs = sums.filter(F.col("n") >= F.lit(min_names)).select("a", "b", _rho().alias("rho"))
     agg = pairs.groupBy("a", "b").agg(
         F.count(F.lit(1)).alias("n_dates"),
         F.count("rho").alias("n_defined"),

@@ -7,10 +7,10 @@ return *among the pairs present that day*: both sides are ranked after pairing
 sums behind Pearson's formula are exact and the result does not depend on the
 partitioning.
 
-Plan shape: signals and forward returns are unioned and hash-partitioned once
-by ``date``; attaching the returns (a window by ``date, ticker``) and both
-rankings (windows by ``factor, date``) reuse that partitioning; the signal is
-sorted once for all horizons, and the Pearson sums are a partial/final hash
+Plan shape: signals meet their forward returns in a join on ``(date, ticker)``;
+both rankings (windows by ``factor, date``) share one more shuffle, so no task
+holds all signals of a busy date; the signal is sorted once for all horizons, and
+the Pearson sums are a partial/final hash
 aggregate by ``(factor, date)``.  Every factor date that is a session
 keeps a row per horizon, so warm-up dates show up as NULL ICs.
 """
@@ -87,31 +87,11 @@ def attach_forward_returns(signals: DataFrame, fwd_wide: DataFrame, horizons: Se
     ticker's forward returns at every horizon (NULL where undefined or where
     the ticker has no panel row).
 
-    Equivalent to a left join on ``(date, ticker)``, planned as a union of both
-    sides hash-partitioned once by ``date``: the window that attaches the
-    returns (by ``date, ticker``) and the rankings after it (by
-    ``factor, date``) all cluster within that partitioning, so pairing and
-    ranking share one shuffle.  A date holds one cross-section per factor, so
-    no partition grows with the length of the history.
+    Joined on ``(date, ticker)``, so a date on which every signal has a value, such
+    as a month end, is spread over all tasks.
     """
-    hcols = [f"h{h}" for h in horizons]
-    sig = signals.select(
-        "date", "ticker", "factor", "signal", *[F.lit(None).cast("double").alias(c) for c in hcols]
-    )
-    ret = fwd_wide.select(
-        "date",
-        "ticker",
-        F.lit(None).cast("string").alias("factor"),
-        F.lit(None).cast("double").alias("signal"),
-        *hcols,
-    )
-    by_key = Window.partitionBy("date", "ticker")
-    return (
-        sig.unionByName(ret)
-        .repartition("date")
-        .select("date", "ticker", "factor", "signal", *[F.max(c).over(by_key).alias(c) for c in hcols])
-        .filter(F.col("factor").isNotNull())
-    )
+    returns = fwd_wide.select("date", "ticker", *[f"h{h}" for h in horizons])
+    return signals.select("date", "ticker", "factor", "signal").join(returns, ["date", "ticker"], "left")
 
 
 def _ranks_among_defined(order_col: str, hcols: Sequence[str], key: Sequence[str]) -> list:

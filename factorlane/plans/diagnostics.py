@@ -15,7 +15,7 @@ from factorlane.operators import factors as fa
 from factorlane.operators import ic as ic_ops
 from factorlane.operators import portfolios as pf
 from factorlane.operators.panel import ResearchPanel
-from factorlane.plans.report import FactorReport
+from factorlane.plans.report import FactorReport, ReportConfig
 
 
 def pivot_wide(rows: DataFrame, value: str = "close", tickers: list[str] | None = None) -> DataFrame:
@@ -92,21 +92,28 @@ def ticker_factor_view(signals: DataFrame, ticker: str, names=fa.FACTOR_NAMES) -
     return wide.dropna().orderBy("date")
 
 
-def builtin_report(spark: SparkSession, panel: ResearchPanel, out_dir: str) -> DataFrame:
+def builtin_report(
+    spark: SparkSession,
+    panel: ResearchPanel,
+    out_dir: str,
+    config: ReportConfig = ReportConfig(),
+    correlate: bool = True,
+) -> DataFrame:
     """Evaluate the ten built-in factors: write the factor table, then the IC
-    series, return series, correlation matrix and summary; return the summary."""
+    series, return series, correlation matrix (unless ``correlate`` is off) and
+    summary; return the summary."""
     fa.factor_panel(panel.bars).write.parquet(f"{out_dir}/factors")
     signals = spark.read.parquet(f"{out_dir}/factors").select("factor", "date", "ticker", "signal")
     names = spark.createDataFrame([(n,) for n in fa.FACTOR_NAMES], "factor string")
-    report = FactorReport(panel, signals, names)
-    paths = report.write(out_dir, fa.FACTOR_NAMES)
+    report = FactorReport(panel, signals, names, config)
+    paths = report.write(out_dir, fa.FACTOR_NAMES if correlate else None)
     return spark.read.parquet(paths["summary"])
 
 
 def best_factor(spark: SparkSession, panel: ResearchPanel, out_dir: str) -> DataFrame:
     """The built-in factor with the highest rounded long/short Sharpe (ties to
     the earlier summary row) with its long/short returns and equity curve."""
-    summary = builtin_report(spark, panel, out_dir)
+    summary = builtin_report(spark, panel, out_dir, correlate=False)
     best = summary.orderBy(F.desc_nulls_last("ls_sharpe"), F.asc("row_order")).limit(1)
     equity = spark.read.parquet(f"{out_dir}/equity").filter(F.col("series") == "long_short")
     return F.broadcast(best.select("factor", F.col("ls_sharpe").alias("sharpe"))).join(

@@ -33,11 +33,15 @@ from factorlane.sources.tables import Tables
 # --- shared inputs -----------------------------------------------------------------
 
 
-def research_panel(spark: SparkSession, tables_dir: str, pin: bool = False) -> pn.ResearchPanel:
+def research_panel(
+    spark: SparkSession, tables_dir: str, pin: bool = False, n_tickers: int | None = None
+) -> pn.ResearchPanel:
     """The research panel of a dataset; ``pin`` checkpoints it for jobs that
-    read it from several branches."""
+    read it from several branches.  ``n_tickers`` keeps the first so many of the
+    universe list."""
     t = Tables(spark, tables_dir)
-    panel = pn.ResearchPanel(t.prices, t.volumes, t.universe)
+    universe = t.universe if n_tickers is None else pn.select_universe(t.universe, n_tickers)
+    panel = pn.ResearchPanel(t.prices, t.volumes, universe)
     return panel.pin() if pin else panel
 
 
@@ -49,11 +53,15 @@ def caller_signals(spark: SparkSession, tables_dir: str, pin: bool = False) -> D
     return clean
 
 
-def signal_report_of(spark: SparkSession, tables_dir: str, config: ReportConfig = ReportConfig()) -> FactorReport:
+def signal_report_of(
+    spark: SparkSession, tables_dir: str, config: ReportConfig = ReportConfig(), n_tickers: int | None = None
+) -> FactorReport:
     """Evaluation of the validated caller signals; the panel and the signals
     are pinned because every part of the report reads them."""
     return FactorReport(
-        research_panel(spark, tables_dir, pin=True), caller_signals(spark, tables_dir, pin=True), config=config
+        research_panel(spark, tables_dir, pin=True, n_tickers=n_tickers),
+        caller_signals(spark, tables_dir, pin=True),
+        config=config,
     )
 
 
@@ -368,13 +376,13 @@ def long_short_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def equity_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return signal_report_of(spark, tables_dir).equity.select("factor", "series", "date", "ret", "equity")
+    return signal_report_of(spark, tables_dir).pin("bucket_returns").equity.select("factor", "series", "date", "ret", "equity")
 
 
 def quintile_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bucket and spread series with equity and drawdown; written and read back."""
     path = f"{run_dir(spark, 'quintile_backtest')}/series"
-    signal_report_of(spark, tables_dir).equity.write.parquet(path)
+    signal_report_of(spark, tables_dir).pin("bucket_returns").equity.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -403,14 +411,14 @@ def holding_exits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def average_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return signal_report_of(spark, tables_dir).turnover
+    return signal_report_of(spark, tables_dir).pin("top_holdings").turnover
 
 
 # --- reports ----------------------------------------------------------------------------------------------
 
 
 def summary_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return signal_report_of(spark, tables_dir).summary
+    return signal_report_of(spark, tables_dir).pin("ic_series", "bucket_returns", "top_holdings").summary
 
 
 def _publish(report: FactorReport, spark: SparkSession, job: str, names) -> DataFrame:
@@ -418,36 +426,42 @@ def _publish(report: FactorReport, spark: SparkSession, job: str, names) -> Data
     return spark.read.parquet(paths["summary"])
 
 
-def builtin_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def builtin_report(
+    spark: SparkSession, tables_dir: str, config: ReportConfig = ReportConfig(), n_tickers: int | None = None
+) -> DataFrame:
     """Evaluate the ten built-in factors and publish the report tables."""
-    panel = research_panel(spark, tables_dir, pin=True)
-    return dg.builtin_report(spark, panel, run_dir(spark, "builtin_report"))
+    panel = research_panel(spark, tables_dir, pin=True, n_tickers=n_tickers)
+    return dg.builtin_report(spark, panel, run_dir(spark, "builtin_report"), config)
 
 
-def signal_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def signal_report(
+    spark: SparkSession, tables_dir: str, config: ReportConfig = ReportConfig(), n_tickers: int | None = None
+) -> DataFrame:
     """Evaluate the caller's validated signals and publish the report tables."""
-    rep = signal_report_of(spark, tables_dir)
+    rep = signal_report_of(spark, tables_dir, config, n_tickers)
     names = sorted(r[0] for r in rep.factors.collect())
     return _publish(rep, spark, "signal_report", names)
 
 
-def factor_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def factor_report(
+    spark: SparkSession, tables_dir: str, config: ReportConfig = ReportConfig(), n_tickers: int | None = None
+) -> DataFrame:
     """Built-in factors and caller signals evaluated together; a caller signal
     named like a built-in factor replaces it."""
-    panel = research_panel(spark, tables_dir, pin=True)
+    panel = research_panel(spark, tables_dir, pin=True, n_tickers=n_tickers)
     out = run_dir(spark, "factor_report")
     builtin = builtin_signals(panel).select("factor", "date", "ticker", "signal")
     builtin.write.parquet(f"{out}/factors")
     builtin = spark.read.parquet(f"{out}/factors")
-    caller = caller_signals(spark, tables_dir)
+    caller = caller_signals(spark, tables_dir, pin=True)
     combined = builtin.join(caller.select("factor").distinct(), "factor", "left_anti").unionByName(caller)
-    rep = FactorReport(panel, combined)
+    rep = FactorReport(panel, combined, config=config)
     names = sorted(r[0] for r in rep.factors.collect())
     return _publish(rep, spark, "factor_report", names)
 
 
 def grade_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _grade(signal_report_of(spark, tables_dir).summary)
+    return _grade(summary_table(spark, tables_dir))
 
 
 def best_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -456,7 +470,7 @@ def best_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def factor_tearsheet(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dg.factor_tearsheet(signal_report_of(spark, tables_dir))
+    return dg.factor_tearsheet(signal_report_of(spark, tables_dir).pin("ic_series", "bucket_returns"))
 
 
 def daily_research_run(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from factorlane.operators import ic as ic_ops
 from factorlane.operators import portfolios as pf
 from factorlane.operators.correlation import factor_correlation
 from factorlane.operators.panel import ResearchPanel
+from factorlane.session import ensure_checkpoint_dir
 
 SUMMARY_COLUMNS = [
     "factor",
@@ -69,6 +70,14 @@ class FactorReport:
         self.factors = factors if factors is not None else signals.select("factor").distinct()
         self.config = config
 
+    def pin(self, *parts: str) -> FactorReport:
+        """Compute the named parts once; whatever is derived from them later reads
+        the result from the shared folder."""
+        ensure_checkpoint_dir(self.signals.sparkSession)
+        for part in parts:
+            self.__dict__[part] = getattr(self, part).checkpoint()
+        return self
+
     # --- information coefficient -------------------------------------------------
     @cached_property
     def forward_returns(self) -> DataFrame:
@@ -170,7 +179,7 @@ class FactorReport:
         spark = self.signals.sparkSession
         paths = {}
         derived = ("ic_summary", "ic_decay", "long_short_returns", "long_short_drawdown", "performance",
-                   "max_drawdown", "summary", "equity")
+                   "max_drawdown", "turnover", "summary", "equity")
         for name in ("ic_series", "bucket_returns", "equity"):
             path = f"{out_dir}/{name}"
             getattr(self, name).write.mode("overwrite").parquet(path)
@@ -183,6 +192,7 @@ class FactorReport:
             path = f"{out_dir}/correlation"
             self.correlation(names).write.mode("overwrite").parquet(path)
             paths["correlation"] = path
+        self.pin("top_holdings")
         path = f"{out_dir}/summary"
         self.summary.write.mode("overwrite").parquet(path)
         paths["summary"] = path

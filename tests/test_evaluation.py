@@ -1,5 +1,7 @@
 import datetime as dt
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from conftest import weekdays
@@ -155,3 +157,23 @@ def test_factor_correlation_ranks_before_intersection(spark):
     thin = sig.filter("ticker < 'T05'")
     ident = {(r["factor_a"], r["factor_b"]): r["correlation"] for r in factor_correlation(thin, ["a", "b"]).collect()}
     assert ident == {("a", "a"): 1.0, ("a", "b"): 0.0, ("b", "a"): 0.0, ("b", "b"): 1.0}
+
+
+def test_correlation_of_many_factors_matches_pandas(spark):
+    rng = np.random.default_rng(5)
+    names, days = [f"f{i:02d}" for i in range(12)], [dt.date(2024, 1, d) for d in (2, 3, 4)]
+    rows = []
+    for day in days:
+        for name in names:
+            tickers = [f"T{i:02d}" for i in range(30) if rng.random() < 0.97]
+            if day == days[2] and name == "f07":
+                tickers = tickers[:9]  # too few: the date does not count
+            rows += [(name, day, t, float(rng.integers(0, 12))) for t in tickers]
+    ranks = pd.DataFrame(rows, columns=["factor", "date", "ticker", "signal"])
+    ranks["rank"] = ranks.groupby(["factor", "date"])["signal"].rank()
+    wide = ranks[ranks["date"] != days[2]].pivot(index=["date", "ticker"], columns="factor", values="rank").dropna()
+    expected = sum(part.corr() for _, part in wide.groupby(level="date")) / 2
+    sig = spark.createDataFrame(rows, "factor string, date date, ticker string, signal double")
+    got = factor_correlation(sig, names).collect()
+    assert len(got) == 144 and {r["n_dates"] for r in got} == {2}
+    assert all(abs(r["correlation"] - expected.loc[r["factor_a"], r["factor_b"]]) <= 0.0005 + 1e-9 for r in got)

@@ -61,3 +61,12 @@ def test_streams_read_every_file_that_lands(spark, tmp_path):
     assert streams.stream_validate_signals(spark, str(tmp_path)).count() == 1
     spark.createDataFrame([("f", day, "B", 2.0)], schema).write.mode("append").parquet(str(folder))
     assert streams.stream_validate_signals(spark, str(tmp_path)).count() == 2
+
+
+def test_a_restated_close_replaces_the_first_and_a_missing_one_does_not(spark, tmp_path):
+    day, path = D(2024, 1, 2), str(tmp_path / "landed")
+    for epoch, closes in enumerate([{"A": 10.0, "B": 5.0}, {"A": 8.0, "B": None, "C": None}]):
+        rows = spark.createDataFrame([(day, t, c) for t, c in closes.items()], SCHEMAS["prices"])
+        streams._write_epoch(rows, path, epoch)
+    got = {r["ticker"]: r["close"] for r in streams._landed(spark, path, "prices").collect()}
+    assert got == {"A": 8.0, "B": 5.0, "C": None}

@@ -1,7 +1,12 @@
 """Plan-shape checks: work keyed like the data must not shuffle it again."""
 from pyspark.sql import functions as F
 
+from conftest import data_dir
+from factorlane.operators.correlation import common_universe
+from factorlane.operators.ic import forward_returns_wide, ic_series
 from factorlane.operators.timeseries import by_ticker
+from factorlane.plans import jobs
+from factorlane.plans.report import ReportConfig
 from factorlane.session import checkpoint_partitioned
 
 
@@ -17,3 +22,19 @@ def test_checkpoint_keeps_ticker_partitioning(spark, make_panel):
     assert "Exchange" not in _plan(windowed)
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
     assert windowed.filter(F.col("prev").isNull()).count() == 5
+
+
+def test_no_task_holds_all_signals_of_a_date(spark, make_panel):
+    panel = make_panel({t: [float(i) for i in range(1, 30)] for t in "ABCDE"})
+    signals = panel.select(F.lower("ticker").alias("factor"), "date", "ticker", F.col("close").alias("signal"))
+    ic = ic_series(signals, forward_returns_wide(panel), panel.select("date", "session").distinct())
+    common = common_universe(signals, ["a", "b"])
+    for plan in (_plan(ic), _plan(common)):
+        assert "hashpartitioning(factor#" in plan and "REPARTITION_BY_COL" not in plan
+
+
+def test_report_settings_and_universe_size_take_effect(spark):
+    report = jobs.builtin_report(spark, data_dir("sf0.001"), ReportConfig(freq="week", n_buckets=3), n_tickers=12)
+    assert report.count() == 10
+    series = spark.read.parquet(report.inputFiles()[0].rsplit("/", 2)[0] + "/bucket_returns")
+    assert series.select("bucket").distinct().count() == 3
