@@ -29,6 +29,8 @@ from factorlane.llm.pieces import SPACE, PieceVocabulary
 from factorlane.llm.recent_words import RecentWords
 
 N_BEST = 2
+#: Ids' room that the two numbers before a remembered word's ids take.
+HEAD = 4
 #: Segmented words a worker process remembers.
 REMEMBERED_WORDS = 800_000
 #: Documents encoded and returned together; their ids take far more room than their texts.
@@ -49,7 +51,7 @@ class PieceEncoder:
     def n_best_paths(self, segment: str) -> list[tuple[float, tuple[int, ...]]]:
         """Up to N (score, ids) of a segment, best first; of equal ones, longer last pieces first."""
         ending = self.vocabulary.lattice(segment)
-        forward = self._forward(ending)[0]
+        forward = self._forward(ending)
         found, order = [], 0
         agenda = [(-forward[-1], 0, len(segment), 0.0, None)]
         while agenda and len(found) < self.n_best:
@@ -68,60 +70,65 @@ class PieceEncoder:
         return found
 
     @staticmethod
-    def _forward(ending: list) -> tuple[list[float], list]:
-        """Best score from the start to each position, and the piece that it ends with."""
-        scores, last = [0.0], [None]
+    def _forward(ending: list) -> list[float]:
+        """Best score from the start to each position."""
+        scores = [0.0]
         for end in range(1, len(ending)):
-            best, best_piece = float("-inf"), None
-            for piece in ending[end]:
-                if (score := scores[end - piece[0]] + piece[1]) > best:
-                    best, best_piece = score, piece
-            scores.append(best)
-            last.append(best_piece)
-        return scores, last
-
-    def best_path(self, segment: str) -> tuple[bytes, float, float]:
-        """Ids and score of a segment's best path, and how much the second best loses against it."""
-        ending = self.vocabulary.lattice(segment)
-        forward, last = self._forward(ending)
-        best, at, path = forward[-1], len(segment), []
-        on_path = {}
+            scores.append(max(scores[end - length] + score for length, score, _ in ending[end]))
+        return scores
+
+    def best_path(self, segment: str) -> bytes:
+        """A segment's best path: its score, what the second best loses against it, and its ids.
+
+        The two numbers take ``HEAD`` ids' room.  One object for each word keeps the memory
+        of many words small and quick to read.
+        """
+        none = [float("-inf")] * len(segment)
+        best, second, last = [0.0, *none], [float("-inf"), *none], [None] * (len(segment) + 1)
+        for at, piece in self.vocabulary.ending_pieces(segment):
+            end = at + 1
+            start, score = end - piece[0], piece[1]
+            if (total := best[start] + score) > best[end]:
+                second[end], best[end], last[end] = best[end], total, piece
+            elif total > second[end]:
+                second[end] = total
+            if (total := second[start] + score) > second[end]:
+                second[end] = total
+        at, path = len(segment), []
         while at:
-            on_path[at] = last[at]
             path.append(last[at][2])
             at -= last[at][0]
-        # Any other path leaves the best one by some piece; the best such path is the second.
-        backward, second = [float("-inf")] * len(segment) + [0.0], float("-inf")
-        for end in range(len(segment), 0, -1):
-            rest = backward[end]
-            for piece in ending[end]:
-                start = end - piece[0]
-                score = piece[1] + rest
-                if score > backward[start]:
-                    backward[start] = score
-                if (score := score + forward[start]) > second and piece is not on_path.get(end):
-                    second = score
-        return array("i", chain.from_iterable(reversed(path))).tobytes(), best, best - second
+        head = array("d", (best[-1], best[-1] - second[-1]))
+        return head.tobytes() + array("i", chain.from_iterable(reversed(path))).tobytes()
 
     def encode(self, text: str | None) -> list[tuple[float, np.ndarray]]:
         """Up to N (score, ids) of a text, best first."""
         segments = self.vocabulary.segments(text)
-        parts, scores, gaps = zip(*map(self.known.__getitem__, segments)) if segments else ((), (), ())
-        total = float(sum(scores))
-        by_gap = zip(gaps, range(len(segments)))
+        if not segments:
+            return [(0.0, np.zeros(0, np.int32))]
+        known = list(map(self.known.__getitem__, segments))
+        flat = np.frombuffer(b"".join(known), np.int32)
+        ends = np.cumsum(np.fromiter(map(len, known), np.int64, len(known))) // flat.itemsize
+        heads = np.append(0, ends[:-1])[:, None] + np.arange(HEAD)
+        scores, gaps = flat[heads].view(np.float64).T
+        is_id = np.ones(len(flat), bool)
+        is_id[heads] = False
+        best_ids, ends = flat[is_id], ends - HEAD * np.arange(1, len(ends) + 1)
+        total = float(scores.sum())
         choices: list[tuple[float, tuple]] = [(0.0, ())]  # loss, ((segment, ids), ...)
-        for gap, at in heapq.nsmallest(self.n_best - 1, by_gap):
-            if gap == float("inf"):
+        for at in np.argsort(gaps, kind="stable")[: self.n_best - 1].tolist():
+            if gaps[at] == float("inf"):
                 break
             (best, _), *others = self.n_best_paths(segments[at])
             changed = [(loss + best - s, (*made, (at, ids))) for loss, made in choices for s, ids in others]
             choices = heapq.nsmallest(self.n_best, choices + changed)
         out = []
         for loss, changes in choices:
-            made = list(parts)
-            for at, ids in changes:
-                made[at] = array("i", ids).tobytes()
-            out.append((total - loss, np.frombuffer(b"".join(made), np.int32)))
+            parts, done = [], 0
+            for at, ids in sorted(changes):
+                parts += [best_ids[done : ends[at - 1] if at else 0], np.array(ids, np.int32)]
+                done = ends[at]
+            out.append((total - loss, np.concatenate([*parts, best_ids[done:]])))
         return out
 
 
@@ -129,12 +136,15 @@ class PieceDecoder:
     """Text of a sequence of ids: pieces and runs of byte pieces, less the leading space."""
 
     def __init__(self, vocabulary: PieceVocabulary):
-        self.spelling = {i: piece.encode() for piece, (i, _) in vocabulary.pieces.items()}
-        self.spelling |= {i: bytes([b]) for b, i in enumerate(vocabulary.byte_ids or [])}
-        self.unknown = " ⁇ ".encode()
-
-    def decode(self, ids) -> str:
-        spelt = b"".join([self.spelling.get(i, self.unknown) for i in ids]).decode("utf-8", "replace")
+        spelling = {i: piece.encode() for piece, (i, _) in vocabulary.pieces.items()}
+        spelling |= {i: bytes([b]) for b, i in enumerate(vocabulary.byte_ids or [])}
+        # the last entry stands for every id that spells nothing
+        self.spelling = np.full(max(spelling) + 2, " ⁇ ".encode(), object)
+        self.spelling[list(spelling)] = list(spelling.values())
+
+    def decode(self, ids: np.ndarray) -> str:
+        known = np.where((ids >= 0) & (ids < len(self.spelling)), ids, -1)
+        spelt = b"".join(self.spelling[known].tolist()).decode("utf-8", "replace")
         return spelt.replace(SPACE, " ")[1:]
 
 
@@ -186,6 +196,6 @@ def decode_pieces(encoded: DataFrame, model_path: str, ids: str = "encoded.ids")
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         decoder = PieceDecoder(PieceVocabulary.load(model_path))
         for rows in batches:
-            yield rows.map(lambda r: None if r is None else decoder.decode(r.tolist()))
+            yield rows.map(lambda r: None if r is None else decoder.decode(r))
 
     return encoded.withColumn("decoded", decoded(ids))

@@ -9,6 +9,7 @@ at the smallest score less ten.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import ahocorasick
@@ -23,6 +24,7 @@ class PieceVocabulary:
     """Pieces with their ids and scores, and where a text may be cut without loss."""
 
     pieces: dict[str, tuple[int, float]]
+    characters: frozenset[str]
     byte_ids: list[int] | None
     unknown_id: int
     unknown_score: float
@@ -51,6 +53,7 @@ class PieceVocabulary:
         by_word = not any(SPACE in p.lstrip(SPACE) or "\n" in p for p in pieces)
         return cls(
             pieces,
+            frozenset(piece for piece in pieces if len(piece) == 1),
             [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)] if has_bytes else None,
             model.unk_id(),
             min(score for _, score in pieces.values()) - UNKNOWN_PENALTY,
@@ -70,6 +73,12 @@ class PieceVocabulary:
             return (self.unknown_id,)
         return tuple(self.byte_ids[b] for b in char.encode("utf-8", "surrogatepass"))
 
+    def ending_pieces(self, segment: str) -> Iterator[tuple[int, tuple[int, float, tuple[int, ...]]]]:
+        """Pieces in a segment by the place of their last character, longest first, as (place, piece)."""
+        if self.characters.issuperset(segment):
+            return self.matches.iter(segment)
+        return ((end - 1, piece) for end, pieces in enumerate(self.lattice(segment)) for piece in pieces)
+
     def lattice(self, segment: str) -> list[list[tuple[int, float, tuple[int, ...]]]]:
         """Per end position, the pieces that end there, longest first: (length, score, ids)."""
         ending: list[list] = [[] for _ in range(len(segment) + 1)]

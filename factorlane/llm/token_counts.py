@@ -31,6 +31,16 @@ class PieceCounter:
 
     def best(self, segment: str) -> tuple[float, int]:
         """Score and number of pieces of a segment's best path."""
+        if not self.vocabulary.characters.issuperset(segment):
+            return self._best_with_unknown(segment)
+        scores, counts = [0.0] + [float("-inf")] * len(segment), [0] * (len(segment) + 1)
+        for last, (length, score, _) in self.vocabulary.ending_pieces(segment):
+            start = last + 1 - length
+            if (total := scores[start] + score) > scores[last + 1]:
+                scores[last + 1], counts[last + 1] = total, counts[start] + 1
+        return scores[-1], counts[-1]
+
+    def _best_with_unknown(self, segment: str) -> tuple[float, int]:
         merge_unknown, unknown = self.vocabulary.byte_ids is None, self.vocabulary.unknown_score
         scores, counts, last_unknown = [0.0], [0], [False]
         for end, pieces in enumerate(self.vocabulary.lattice(segment)[1:], 1):
