@@ -98,18 +98,16 @@ def latest_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _store_for(spark: SparkSession, job: str, tables_dir: str, *key: object) -> st.MarketStore:
-    """The job's store, seeded from the dataset's stored tables on first use."""
-    store = st.MarketStore(spark, job_dir(spark, job, tables_dir, *key))
-    if not store.exists():
-        t = Tables(spark, tables_dir)
-        store.seed(t.prices, t.volumes)
+    """The job's store, level with the dataset's stored tables."""
+    store, t = st.MarketStore(spark, job_dir(spark, job, tables_dir, *key)), Tables(spark, tables_dir)
+    store.seed(t.prices, t.volumes)
     return store
 
 
 def refresh_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge every landed batch into the store; rerunning changes nothing."""
     store = _store_for(spark, "refresh_store", tables_dir)
-    st.refresh_all(store, _normalize_feed(Tables(spark, tables_dir).price_feed))
+    st.refresh_all(store, Tables(spark, tables_dir).price_feed)
     return store.scan()
 
 
@@ -121,7 +119,8 @@ def upsert_bars(spark: SparkSession, tables_dir: str, run_id: int | None = None)
     """Apply one run's batches (the latest run by default)."""
     r = latest_run_id(spark, tables_dir) if run_id is None else run_id
     store = _store_for(spark, "upsert_bars", tables_dir, r)
-    st.upsert_run(store, _normalize_feed(Tables(spark, tables_dir).price_feed), r)
+    run = Tables(spark, tables_dir).price_feed.filter(F.col("run_id") == F.lit(r))
+    st.upsert_run(store, _normalize_feed(run), r)
     return store.scan()
 
 
@@ -479,6 +478,6 @@ def daily_research_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     the same rows and leaves the store unchanged."""
     t = Tables(spark, tables_dir)
     store = _store_for(spark, "daily_research_run", tables_dir)
-    st.refresh_all(store, _normalize_feed(t.price_feed))
+    st.refresh_all(store, t.price_feed)
     panel = pn.ResearchPanel(store.prices, store.volumes, t.universe).pin()
     return dg.builtin_report(spark, panel, run_dir(spark, "daily_research_run"))

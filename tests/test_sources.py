@@ -1,5 +1,7 @@
 import datetime as dt
 
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from factorlane.operators import panel as pn
@@ -55,16 +57,49 @@ def test_store_merge_rule_and_idempotence(spark):
         # an older run restating D3 never wins over the later one
         (2, 9, at, ["A"], ts(D3), "A", 99.0, None, None),
     ])
-    bars = normalize_feed(feed)
-    st.refresh_all(store, bars)
+    st.refresh_all(store, feed)
     first = sorted(store.scan().collect())
     px = {r["date"]: r["value"] for r in first if r["store"] == "prices"}
     assert px == {D1: 10.0, D2: 12.0, D3: 13.0}
     vol = {r["date"]: r["value"] for r in first if r["store"] == "volumes"}
     assert vol == {D1: 1.0, D3: 3.0}
-    st.refresh_all(store, bars)
+    assert st.refresh_all(store, feed) == {"prices": 0, "volumes": 0}
     assert sorted(store.scan().collect()) == first
     assert store.latest_date() == D3
+    # a batch of an older run that lands late fills gaps but never wins
+    late = feed_rows(spark, [(3, 8, at, ["A", "B"], ts(D3), t, 50.0, None, None) for t in "AB"])
+    assert st.refresh_all(store, feed.union(late))["prices"] == 1
+    assert {r["ticker"]: r["close"] for r in store.prices.where(F.col("date") == D3).collect()} == {"A": 13.0, "B": 50.0}
+    # rows that the source tables gain or change later arrive too, except over a batch's value
+    more = spark.createDataFrame([(D1, "A", 10.5), (D2, "A", 1.0), (D1, "C", 7.0)], prices.schema)
+    assert store.seed(more, vols) and not store.seed(more, vols)
+    got = {(r["date"], r["ticker"]): r["close"] for r in store.prices.collect()}
+    assert got == {(D1, "A"): 10.5, (D2, "A"): 12.0, (D1, "C"): 7.0, (D3, "A"): 13.0, (D3, "B"): 50.0}
+
+
+@pytest.mark.parametrize("stop_at", ["volumes", "prices", "applied", "commits"])
+def test_a_merge_stopped_at_any_write_shows_nothing_and_can_be_repeated(spark, monkeypatch, stop_at):
+    store = st.MarketStore(spark, run_dir(spark, "test_stop"))
+    store.seed(
+        spark.createDataFrame([(D1, "A", 10.0)], "date date, ticker string, close double"),
+        spark.createDataFrame([(D1, "A", 1.0)], "date date, ticker string, volume double"),
+    )
+    at = dt.datetime(2024, 1, 5, 21)
+    feed = feed_rows(spark, [(1, 10, at, ["A"], ts(d), "A", 12.0, None, 2.0) for d in (D1, D2)])
+    before, write = sorted(store.scan().collect()), DataFrameWriter.parquet
+
+    def stopping(self, path, *args, **kwargs):
+        if f"/{stop_at}" in path:
+            raise RuntimeError("stopped")
+        write(self, path, *args, **kwargs)
+
+    with monkeypatch.context() as m:
+        m.setattr(DataFrameWriter, "parquet", stopping)
+        with pytest.raises(RuntimeError, match="stopped"):
+            st.refresh_all(store, feed)
+    assert sorted(store.scan().collect()) == before
+    st.refresh_all(store, feed)
+    assert [r["value"] for r in sorted(store.scan().collect())] == [12.0, 12.0, 2.0, 2.0]
 
 
 def test_incremental_refresh_skips_when_current(spark):
