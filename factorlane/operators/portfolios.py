@@ -301,15 +301,40 @@ def holding_exits(top: DataFrame) -> DataFrame:
     )
 
 
+def turnover(top: DataFrame) -> DataFrame:
+    """``(factor, rebalance_date, turnover)``: the share of the previous set that
+    exits, for each qualifying rebalance after the factor's first."""
+    exits = holding_exits(top).groupBy("factor", "rebalance_date").agg(F.count(F.lit(1)).alias("n_exits"))
+    return rebalance_transitions(top).join(exits, ["factor", "rebalance_date"], "left").select(
+        "factor", "rebalance_date", (F.coalesce("n_exits", F.lit(0)) / F.col("prev_size")).alias("turnover")
+    )
+
+
+def turnover_cost(
+    ls_ret: DataFrame, buckets: DataFrame, periods: DataFrame, n_buckets: int = N_BUCKETS, tcost_bps: float = TCOST_BPS
+) -> DataFrame:
+    """``(factor, date, ls_return, long_turnover, short_turnover, cost, net_return)``.
+
+    ``ls_ret`` is the spread before any cost.  On the first session of each holding
+    period both legs pay for the share of names that they replaced, for all of them
+    the first time."""
+    out = ls_ret.join(F.broadcast(periods), "date")
+    for leg, bucket in (("long_turnover", n_buckets), ("short_turnover", 1)):
+        replaced = turnover(buckets.where(F.col("bucket") == bucket)).withColumnRenamed("turnover", leg)
+        out = out.join(replaced, ["factor", "rebalance_date"], "left").withColumn(
+            leg, F.when(F.col("first_day"), F.coalesce(leg, F.lit(1.0))).otherwise(0.0)
+        )
+    cost = (F.col("long_turnover") + F.col("short_turnover")) * (tcost_bps / 10000.0)
+    return out.select(
+        "factor", "date", "ls_return", "long_turnover", "short_turnover",
+        cost.alias("cost"), (F.col("ls_return") - cost).alias("net_return"),
+    )
+
+
 def average_turnover(top: DataFrame, factors: DataFrame) -> DataFrame:
     """``(factor, n_transitions, avg_turnover)``: mean share of the previous
     long set that exits at each transition; 0 with none."""
-    trans = rebalance_transitions(top)
-    exits = holding_exits(top).groupBy("factor", "rebalance_date").agg(F.count(F.lit(1)).alias("n_exits"))
-    per = trans.join(exits, ["factor", "rebalance_date"], "left").select(
-        "factor", (F.coalesce("n_exits", F.lit(0)) / F.col("prev_size")).alias("turnover")
-    )
-    agg = per.groupBy("factor").agg(
+    agg = turnover(top).groupBy("factor").agg(
         F.count(F.lit(1)).alias("n_transitions"), F.avg("turnover").alias("avg_turnover")
     )
     return factors.select("factor").join(agg, "factor", "left").select(

@@ -16,6 +16,7 @@ from factorlane.operators import ic as ic_ops
 from factorlane.operators import portfolios as pf
 from factorlane.operators.panel import ResearchPanel
 from factorlane.plans.report import FactorReport, ReportConfig
+from factorlane.session import ensure_checkpoint_dir
 
 
 def pivot_wide(rows: DataFrame, value: str = "close", tickers: list[str] | None = None) -> DataFrame:
@@ -172,3 +173,34 @@ def factor_tearsheet(report: FactorReport) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+#: Factors with look-back windows that a researcher may vary.
+WINDOWED = ("reversal", "low_volatility", "rsi", "rsi_divergence", "macd", "amihud", "bollinger")
+
+
+def window_sweep(panel: ResearchPanel, scales: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
+    """``(factor, scale, horizon, n_ics, mean_ic, icir)``: IC figures of the factors
+    with windows, all their windows at each scale of the defaults.  Pass a pinned panel."""
+    horizons = ic_ops.horizons_with_defaults(None)
+    varied = None
+    for scale in scales:
+        defaults = fa.FactorParams()
+        windows = {k: v * scale for k, v in vars(defaults).items() if k != "bollinger_n_std"}
+        signals = fa.factor_panel(panel.bars, WINDOWED, fa.FactorParams(**windows)).select(
+            F.concat_ws("@", "factor", F.lit(scale)).alias("factor"), "date", "ticker", "signal"
+        )
+        varied = signals if varied is None else varied.unionByName(signals)
+    ensure_checkpoint_dir(panel.bars.sparkSession)
+    ic = ic_ops.ic_series(varied.checkpoint(), ic_ops.forward_returns_wide(panel.bars, horizons), panel.calendar)
+    stats = ic.groupBy("factor", "horizon").agg(
+        F.count("ic").alias("n_ics"), F.avg("ic").alias("mean_ic"), F.stddev_samp("ic").alias("ic_std")
+    )
+    grid = panel.bars.sparkSession.createDataFrame(
+        [(f"{f}@{s}", f, s, h) for f in WINDOWED for s in scales for h in horizons],
+        "key string, name string, scale int, horizon int",
+    )
+    return grid.join(stats.withColumnRenamed("factor", "key"), ["key", "horizon"], "left").select(
+        F.col("name").alias("factor"), "scale", "horizon", F.coalesce("n_ics", F.lit(0)).cast("long").alias("n_ics"),
+        "mean_ic", annualised_ratio(F.col("mean_ic"), F.col("ic_std")).alias("icir"),
+    )

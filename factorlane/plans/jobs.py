@@ -19,12 +19,16 @@ from factorlane.operators import panel as pn
 from factorlane.operators import portfolios as pf
 from factorlane.operators import ranks
 from factorlane.operators import timeseries as ts
+from factorlane.operators.backtest import portfolio_backtest as _backtest
 from factorlane.operators.correlation import common_universe as _common_universe
 from factorlane.operators.correlation import factor_correlation as _factor_correlation
+from factorlane.operators.premia import factor_premia as _premia
+from factorlane.operators.premia import session_premia
 from factorlane.plans import diagnostics as dg
 from factorlane.plans.report import FactorReport, ReportConfig, grade_factors as _grade
 from factorlane.session import ensure_checkpoint_dir, job_dir, run_dir
 from factorlane.sources import store as st
+from factorlane.sources.audit import audit_store, tickers_per_session
 from factorlane.sources.feed import normalize_feed as _normalize_feed
 from factorlane.sources.signals import carry_forward as _carry_forward
 from factorlane.sources.signals import validate_signals as _validate
@@ -138,6 +142,14 @@ def backfill_new_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.scan()
 
 
+def store_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coverage, gaps and pending changes of every ticker; also writes the number of
+    tickers with a close per session."""
+    t = Tables(spark, tables_dir)
+    tickers_per_session(t.prices).write.parquet(f"{run_dir(spark, 'store_audit')}/tickers_per_session")
+    return audit_store(t.prices, t.volumes, _normalize_feed(t.price_feed), t.universe)
+
+
 def unpivot_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     wide = dg.pivot_wide(t.prices.join(t.universe.select("ticker"), "ticker", "left_semi"), "close")
@@ -413,6 +425,32 @@ def average_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
     return signal_report_of(spark, tables_dir).pin("top_holdings").turnover
 
 
+def factor_turnover_cost(spark: SparkSession, tables_dir: str, tcost_bps: float = pf.TCOST_BPS) -> DataFrame:
+    """Long/short return of each caller signal after paying for the names it replaces."""
+    rep = signal_report_of(spark, tables_dir, ReportConfig(tcost_bps=0.0)).pin("buckets")
+    return pf.turnover_cost(rep.long_short_returns, rep.buckets, rep.periods, tcost_bps=tcost_bps)
+
+
+def portfolio_backtest(
+    spark: SparkSession, tables_dir: str, tcost_bps: float = 10.0, slippage_bps: float = 5.0
+) -> DataFrame:
+    """Value of a long portfolio of each caller signal's best names, after trading cost and slippage."""
+    rep = signal_report_of(spark, tables_dir).pin("top_holdings")
+    return _backtest(rep.top_holdings, rep.panel.bars, rep.panel.calendar, tcost_bps, slippage_bps)
+
+
+def factor_premia(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each built-in factor earns a session once the other nine are held equal."""
+    panel = research_panel(spark, tables_dir, pin=True)
+    returns = ic_ops.forward_returns_wide(panel.bars, [1]).select("date", "ticker", F.col("h1").alias("fwd_return"))
+    return _premia(session_premia(builtin_signals(panel), returns, fa.FACTOR_NAMES), builtin_names_df(spark))
+
+
+def window_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much the built-in factors' predictive power depends on their look-back windows."""
+    return dg.window_sweep(research_panel(spark, tables_dir, pin=True))
+
+
 # --- reports ----------------------------------------------------------------------------------------------
 
 
