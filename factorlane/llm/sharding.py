@@ -1,18 +1,20 @@
 """Shards of equal size that keep linked documents together.
 
-Balanced label propagation: every linked document starts in a shard given by a hash
-of its id.  In each pass, documents see where their neighbours are and wish to move to
-the shard that holds most of them, if it has room; a quota per shard decides how many
-wishes come true.  Documents without links then fill the shards up to counts that are
-at most one apart.
-
-Documents with equal texts are linked.  Those of one text and one starting shard move
-together, so a pass handles at most one row per text and shard, however many copies a
-text has.
+Balanced label propagation: every linked document starts with the label of a shard, given
+by a hash of its id.  In each pass, documents see the labels of their neighbours and wish
+for the shard that most of them name, among those with room for all of them; the room left
+in a shard decides how many wishes come true.  Passes go on until one grants nothing.
+Documents without links then fill the shards up to counts that are at most one apart.
+
+Documents with equal texts are linked, so those of one text always agree.  Only a text that
+no shard has room for is spread, over as few shards as can be; there are fewer such texts
+than shards.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,46 +23,78 @@ from pyspark.sql import functions as F
 from factorlane.session import ensure_checkpoint_dir
 
 SHARDS = 40
-PASSES = 4
-#: Wishes to enter a shard are let in by these classes, smallest first, up to its quota.
-PRIORITIES = 1024
+#: Wishes of about one size for one shard are granted or put off in so many lots.
+LOTS = 256
 #: Documents numbered in one window, about.
 NUMBERED = 20_000
 
 
-def propagate_labels(cells: DataFrame, shards: int, quota: int, passes: int = PASSES) -> DataFrame:
-    """Move ``cells`` (text_key, home, n) towards the shards of cells with the same text.
+def spread(n: int, room: list[int]) -> list[tuple[int, int]]:
+    """(shard, count) of ``n`` documents over as few shards as can be; takes them off ``room``."""
+    parts = []
+    while n:
+        fits = [s for s, free in enumerate(room) if free >= n]
+        shard = min(fits, key=room.__getitem__) if fits else max(range(len(room)), key=room.__getitem__)
+        parts.append((shard, min(n, room[shard])))
+        room[shard] -= parts[-1][1]
+        n -= parts[-1][1]
+    return parts
 
-    Returns them with a column ``shard``.  No shard takes in more than ``quota`` documents.
+
+def grant(lots: Iterable[tuple[int, int, int, int]], room: list[int]) -> list[tuple[int, int, int]]:
+    """Those of ``lots`` (target, magnitude, lot, n) that fit, large texts first; takes them off ``room``.
+
+    A lot that doesn't fit lets smaller ones pass.
+    """
+    granted = []
+    for target, magnitude, lot, n in sorted(lots, key=lambda x: (-x[1], x[2])):
+        if n <= room[target]:
+            room[target] -= n
+            granted.append((target, magnitude, lot))
+    return granted
+
+
+def propagate_labels(cells: DataFrame, room: list[int]) -> tuple[DataFrame, list[tuple[bytearray, list[tuple[int, int]]]]]:
+    """Find a shard for the texts of ``cells`` (text_key, home, n), which name ``home`` n times.
+
+    Returns (text_key, shard) of the texts that lie in one shard, and those that are spread
+    with their (shard, count).  Takes all of them off ``room``, the free places of each shard.
     """
-    ensure_checkpoint_dir(cells.sparkSession)
-    cells = cells.withColumn("shard", F.col("home")).checkpoint()
-    everyone, here = Window.partitionBy("text_key"), Window.partitionBy("text_key", "shard")
-    for _ in range(passes):
-        load = {r["shard"]: r["n"] for r in cells.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
-        room = F.array(*[F.lit(max(0, quota - load.get(s, 0))).cast("long") for s in range(shards)])
-        pull = F.struct(F.col("votes"), F.xxhash64("text_key", "shard").alias("tie"), F.col("shard"))
+    spark = cells.sparkSession
+    ensure_checkpoint_dir(spark)
+    label = F.struct(F.col("n").alias("votes"), F.xxhash64("text_key", "home").alias("tie"), F.col("home").alias("shard"))
+    texts = cells.groupBy("text_key").agg(
+        F.sum("n").alias("n"), F.sort_array(F.collect_list(label), asc=False)["shard"].alias("labels")
+    ).checkpoint()
+
+    def spread_all(rows: DataFrame) -> list:
+        return [(r["text_key"], spread(r["n"], room)) for r in sorted(rows.select("n", "text_key").collect(), reverse=True)]
+
+    largest = max(room)
+    parted = spread_all(texts.where(F.col("n") > largest))  # fewer than there are shards
+    texts, placed, turn = texts.where(F.col("n") <= largest), [], 0
+    while True:
+        free = F.array(*[F.lit(r).cast("long") for r in room])
+        has_room = lambda shard: F.get(free, shard) >= F.col("n")
+        anywhere = F.filter(F.array(*[F.lit(s) for s in range(len(room))]), has_room)
+        any_one = F.get(anywhere, F.pmod(F.xxhash64("text_key", F.lit(turn)), F.greatest(F.size(anywhere), F.lit(1))).cast("int"))
         wishes = (
-            cells.withColumn("votes", F.sum("n").over(here))
-            .withColumn("pull", pull)
-            .withColumn("best", F.max(F.when(F.get(room, F.col("shard")) > 0, F.col("pull"))).over(everyone))
-            .withColumn("target", F.when(F.col("best") > F.col("pull"), F.col("best.shard")))
-            .withColumn("priority", F.pmod(F.xxhash64("text_key", "home"), F.lit(PRIORITIES)).cast("int"))
-            .select("text_key", "home", "n", "shard", "target", "priority")
+            texts.select("text_key", "n", "labels")
+            .withColumn("target", F.coalesce(F.get(F.filter("labels", has_room), F.lit(0)), any_one))
+            .withColumn("magnitude", F.floor(F.log2("n")).cast("int"))
+            .withColumn("lot", F.pmod(F.xxhash64("text_key", F.lit(~turn)), F.lit(LOTS)).cast("int"))
         )
-        queue = Window.partitionBy("target").orderBy("priority")
-        admitted = (
-            wishes.where("target is not null").groupBy("target", "priority").agg(F.sum("n").alias("n"))
-            .withColumn("entered", F.sum("n").over(queue))
-            .where(F.col("entered") <= F.get(room, F.col("target")))
-            .select("target", "priority", F.lit(True).alias("admitted"))
-        )  # shards * PRIORITIES rows at most
-        cells = (
-            wishes.join(F.broadcast(admitted), ["target", "priority"], "left")
-            .select("text_key", "home", "n", F.when(F.col("admitted"), F.col("target")).otherwise(F.col("shard")).alias("shard"))
-            .checkpoint()
-        )
-    return cells
+        lots = wishes.where("target is not null").groupBy("target", "magnitude", "lot").agg(F.sum("n").alias("n"))
+        granted = grant(map(tuple, lots.collect()), room)  # at most LOTS for each shard and magnitude
+        if not granted:
+            break
+        table = spark.createDataFrame(granted, "target int, magnitude int, lot int").withColumn("granted", F.lit(True))
+        answered = wishes.join(F.broadcast(table), ["target", "magnitude", "lot"], "left").checkpoint()
+        placed.append(answered.where("granted").select("text_key", F.col("target").alias("shard")))
+        texts, turn = answered.where("granted is null"), turn + 1
+    parted += spread_all(texts)  # each is larger than any room left, so again they are few
+    none = cells.select("text_key", F.col("home").alias("shard")).limit(0)
+    return reduce(DataFrame.union, placed or [none]), parted
 
 
 def number_rows(rows: DataFrame, key: Column, size: int, name: str) -> DataFrame:
@@ -89,12 +123,12 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     ``size`` is the UTF-8 length of the text plus 16 and ``text_crc32`` its checksum; a NULL
     text counts as empty.  Shards hold counts of documents that are at most one apart;
     ``slot`` numbers each shard's documents from 0 without gaps.  Copies of a text lie in
-    one shard as far as the counts allow: a text with more copies than a shard holds is
-    spread over several.  Moves need room: the more documents are copies, the less room is
-    left beside them, and the more texts stay spread.  With fewer documents than shards
-    some shards stay empty.
+    one shard as far as the counts allow: a text with more copies than a shard holds, or
+    than any has room for beside the others, is spread over several.  With fewer documents
+    than shards some shards stay empty.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
+    spark = docs.sparkSession
+    ensure_checkpoint_dir(spark)
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     slim = docs.select(
         "doc_id",
@@ -105,27 +139,32 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     ).checkpoint()
     n = slim.count()
     capacity = [n // shards + (s < n % shards) for s in range(shards)]
+    room = list(capacity)
 
     copies = slim.groupBy("text_key", "home").agg(F.count("*").alias("n"))
-    linked = copies.withColumn("copies", F.sum("n").over(Window.partitionBy("text_key"))).where("copies > 1")
-    cells = propagate_labels(linked.drop("copies"), shards, n // shards)
-    placed = slim.join(cells.select("text_key", "home", "shard"), ["text_key", "home"], "left").drop("text_key", "home")
-
-    limits = F.array(*[F.lit(c).cast("long") for c in capacity])
-    ranked = number_rows(placed.where("shard is not null"), F.col("shard"), n // shards, "slot").checkpoint()
-    fits = F.col("slot") < F.get(limits, F.col("shard"))
-    kept = ranked.where(fits)
-    held = {r["shard"]: r["n"] for r in kept.groupBy("shard").agg(F.count("*").alias("n")).collect()}
+    linked = copies.withColumn("copies", F.sum("n").over(Window.partitionBy("text_key"))).where("copies > 1").drop("copies").checkpoint()
+    whole, parted = propagate_labels(linked, room)
+    # joined by home too, so that the copies of one text are dealt to many tasks
+    placed = slim.join(linked.join(whole, "text_key").select("text_key", "home", "shard"), ["text_key", "home"], "left")
+    if parted:
+        # A spread text's documents are numbered; the counts say in which shard each number falls.
+        parts = [(key, s, end - k, end) for key, p in parted for (s, k), end in zip(p, accumulate(k for _, k in p))]
+        parts = F.broadcast(spark.createDataFrame(parts, "text_key binary, part int, first long, end long"))
+        keys = F.broadcast(spark.createDataFrame([(key,) for key, _ in parted], "text_key binary"))
+        numbered = number_rows(placed.join(keys, "text_key", "left_semi"), F.col("text_key"), n, "number")
+        falls = (numbered["text_key"] == parts["text_key"]) & F.col("number").between(F.col("first"), F.col("end") - 1)
+        dealt = numbered.join(parts, falls).select("doc_id", "size", "text_crc32", F.col("part").alias("shard"))
+        placed = placed.join(keys, "text_key", "left_anti").select(dealt.columns).union(dealt)
+    placed = placed.select("doc_id", "size", "text_crc32", "shard").checkpoint()
+    kept = number_rows(placed.where("shard is not null"), F.col("shard"), n // shards, "slot")
 
     # The others fill what is left: their overall number says in which shard's gap they fall.
-    gaps = [c - held.get(s, 0) for s, c in enumerate(capacity)]
-    ends = list(accumulate(gaps))
-    others = placed.where("shard is null").drop("shard").union(ranked.where(~fits).drop("shard", "slot"))
-    filled = number_rows(others, F.lit(0), n, "number").withColumn(
+    ends = list(accumulate(room))
+    filled = number_rows(placed.where("shard is null").drop("shard"), F.lit(0), n, "number").withColumn(
         "shard",
         F.size(F.filter(F.array(*[F.lit(e).cast("long") for e in ends]), lambda e: e <= F.col("number"))).cast("int"),
     )
-    shift = F.array(*[F.lit(held.get(s, 0) - (ends[s] - gaps[s])).cast("long") for s in range(shards)])
+    shift = F.array(*[F.lit(c - e).cast("long") for c, e in zip(capacity, ends)])
     filled = filled.withColumn("slot", F.col("number") + F.get(shift, F.col("shard")))
     columns = ["doc_id", "size", "text_crc32", "shard", "slot"]
     return kept.select(columns).union(filled.select(columns))

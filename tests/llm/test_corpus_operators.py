@@ -113,6 +113,22 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert all(r["text_crc32"] == zlib.crc32((texts[r["doc_id"]] or "").encode()) for r in rows)
 
 
+def test_only_texts_that_fit_nowhere_are_spread(spark):
+    def shards_of_texts(texts, shards):
+        found = {}
+        for r in sharding.assign_shards(documents(spark, texts), shards).collect():
+            found.setdefault(texts[r["doc_id"]], []).append(r["shard"])
+        assert max(Counter(sum(found.values(), [])).values()) == -(-len(texts) // shards)
+        return {text: len(set(s)) for text, s in found.items()}
+
+    # a third of all rows are copies of one text: 400 of 1,200, where a shard holds 60
+    texts = ["hot"] * 400 + [f"text {i // 4}" for i in range(400)] + [f"single {i}" for i in range(400)]
+    spread = shards_of_texts(texts, 20)
+    assert spread.pop("hot") == 7 and set(spread.values()) == {1}
+    # nothing but copies: four texts of five fit in a shard of 21 or 22, which leaves two texts over
+    assert sum(n > 1 for n in shards_of_texts([f"text {i // 5}" for i in range(150)], 7).values()) <= 2
+
+
 def test_archive_round_trip_in_small_splits(spark, tmp_path):
     html = ["<p>a</p>", "<p>a</p>", None, "", "long " * 9000, "\x1f\u008b ü"]
     pages = spark.createDataFrame([(i, None if i == 2 else f"http://x/ {i}", h) for i, h in enumerate(html)], "page_id long, url string, html string")
