@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import functools
 import json
+import re
 import uuid
 from array import array
 from collections.abc import Iterator
@@ -34,6 +35,8 @@ BLOCK = 1 << 16
 REMEMBERED_WORDS = 2_400_000
 #: Ids a reading task returns together, about.
 IDS_AT_ONCE = 2_000_000
+#: A capital and what may be a mark that normalisation joins with it.
+MAY_JOIN = re.compile(r"[A-Z][^\x00-\x7f]")
 TOKENS = "doc_id long, start long, n_tokens long, ids binary"
 
 
@@ -147,9 +150,12 @@ class WordTokenizer:
         """Ids of a text; none for NULL."""
         if not self.by_word:
             return np.frombuffer(self._whole(text or ""), "<u4")
-        # bytes.lower folds A to Z alone, which no rule for other letters depends on
-        folded = (text or "").encode().lower().decode().replace("\n", " ")
-        return np.frombuffer(b"".join(map(self.words.__getitem__, folded.split(" "))), "<u4")
+        text = text or ""
+        if "<|" not in text and (text.isascii() or not MAY_JOIN.search(text)):
+            # Folding A to Z leaves fewer words to remember.  Elsewhere a capital may join the mark
+            # behind it before it is folded, and special tokens are found in the text as it stands.
+            text = text.encode().lower().decode()
+        return np.frombuffer(b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" "))), "<u4")
 
 
 @functools.cache

@@ -154,9 +154,11 @@ def test_plane_files_give_ids_back(bits):
 
 def test_token_files_equal_the_library(spark, tmp_path):
     path = model_file("word_bpe_49k.json")
-    files = token_files.write_token_files(documents(spark), path, f"file://{tmp_path}")
+    # Made up for the test: capitals that join the mark behind them, and a special token's name in capitals.
+    texts = [*TEXTS, "J\u030c", "H\u0331", "T\u0308", "<|ENDOFTEXT|>", "The <|endoftext|> J\u030c, The\nEnd."]
+    files = token_files.write_token_files(documents(spark, texts), path, f"file://{tmp_path}")
     rows, start, library = token_files.read_token_files(files).orderBy("doc_id").collect(), 0, token_files.Tokenizer.from_file(path)
-    for r, text in zip(rows, TEXTS, strict=True):
+    for r, text in zip(rows, texts, strict=True):
         ids = [*library.encode(text or "", add_special_tokens=False).ids, 2]
         assert (r["start"], np.frombuffer(r["ids"], "<u4").tolist()) == (start, ids)
         start += len(ids)
