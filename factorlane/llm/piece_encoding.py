@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from factorlane.llm.pieces import SPACE, PieceVocabulary
+from factorlane.llm.pieces import SPACE, PieceVocabulary, piece_scores
 from factorlane.llm.recent_words import RecentWords
 
 N_BEST = 2
@@ -148,16 +148,17 @@ class PieceDecoder:
         return spelt.replace(SPACE, " ")[1:]
 
 
-@functools.cache
-def piece_encoder(model_path: str, n_best: int) -> PieceEncoder:
+@functools.lru_cache(maxsize=1)
+def piece_encoder(model_path: str, scores: bytes | None, n_best: int) -> PieceEncoder:
     """One encoder for all tasks of a worker process, with the words it remembers."""
-    return PieceEncoder(PieceVocabulary.load(model_path), n_best)
+    return PieceEncoder(PieceVocabulary.load(model_path, scores), n_best)
 
 
 def encode_pieces(docs: DataFrame, model_path: str, n_best: int = N_BEST) -> DataFrame:
     """``docs`` with one more column, ``encoded``: the ``n_best`` best segmentations.
 
-    ``model_path`` is a SentencePiece model file that every executor can open.  Rows and
+    ``model_path`` is a SentencePiece model file that the driver and every executor can open;
+    unless it is a unigram model, pieces are first counted over all of ``docs``.  Rows and
     other columns of ``docs`` come back as they are (a column named ``encoded`` is
     replaced).  Fields: ``ids`` of the best segmentation; ``scores`` of all, best first;
     ``alternatives``, the ids of the others.  There are fewer than ``n_best`` if the text
@@ -165,9 +166,10 @@ def encode_pieces(docs: DataFrame, model_path: str, n_best: int = N_BEST) -> Dat
     """
 
     docs = docs.drop("encoded")
+    scores = piece_scores(docs, model_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = piece_encoder(model_path, n_best)
+        encoder = piece_encoder(model_path, scores, n_best)
         for batch in batches:
             for at in range(0, len(batch), ROWS_AT_ONCE):
                 rows = batch.slice(at, ROWS_AT_ONCE)

@@ -190,6 +190,18 @@ def test_pieces_equal_the_unigram_library(spark, tmp_path):
     assert dict(map(tuple, counts)) == {r["doc_id"]: len(r["encoded"]["ids"]) for r in rows}
 
 
+def test_pieces_of_merge_rules_are_weighed_by_frequency(spark):
+    path, texts = model_file("piece_bpe_32k.model"), ["information about people", "people want information", None, ""]
+    counts = token_counts.count_tokens(documents(spark, texts), path).select("doc_id", "tokens.n_tokens").collect()
+    assert dict(map(tuple, counts)) == {0: 3, 1: 3, 2: 0, 3: 0}
+    encoded = piece_encoding.encode_pieces(documents(spark, texts), path).select("doc_id", "encoded.*").collect()
+    library = token_counts.PieceVocabulary.load(path).pieces
+    assert {r["doc_id"]: r["ids"] for r in encoded} == {
+        i: [library["▁" + word][0] for word in (text or "").split()] for i, text in enumerate(texts)
+    }
+    assert all(r["ids"] not in r["alternatives"] for r in encoded)
+
+
 def test_language_of_unseen_words(spark):
     rng = random.Random(2)
     words = {"aa": ["bada", "dabo", "goba", "boda"], "bb": ["xizi", "zyxi", "kyzi", "ziky"]}
