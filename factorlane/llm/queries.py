@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from factorlane.llm import (
     benchmark_overlap,
     language_id,
+    lexical_search,
+    periodic_runs,
     piece_encoding,
     quality_classifier,
     quality_rules,
@@ -21,6 +23,7 @@ from factorlane.llm import (
     simhash,
     token_counts,
     token_files,
+    toxicity,
     warc,
 )
 from factorlane.session import run_dir
@@ -135,3 +138,40 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     files = token_files.write_token_files(docs, tokenizer_file(WORD_TOKENIZER), run_dir(spark, "tokens"))
     return token_files.read_token_files(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: their number, the most repeated one, and digests of all and of the rest."""
+    found = periodic_runs.find_repetition(docs.select("doc_id", "text")).select("doc_id", "repetition.*")
+    best = F.aggregate(
+        "runs",
+        F.get("runs", F.lit(0)),
+        lambda best, run: F.when(run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best),
+    )
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("best", best).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.*",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share the most telling terms with each benchmark item."""
+    return lexical_search.search_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each document is toxic; a fifth of the labels is held out."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    learned = table(spark, folder, "labels").where(remainder(5) != 0)
+    score = F.col("toxicity")
+    return toxicity.score_toxicity(docs, learned).select(
+        "doc_id",
+        (remainder(5) == 0).alias("held_out"),
+        score.alias("score"),
+        (score >= toxicity.MIN_SCORE).cast("int").alias("predicted"),
+    )
