@@ -155,14 +155,22 @@ def choose_landmarks(texts: list[str | None], toxic: np.ndarray) -> list[str]:
 
 
 def _fit_machine(x: np.ndarray, y: np.ndarray, cost: np.ndarray) -> np.ndarray:
-    """Linear support vector machine with squared hinge loss, by Newton steps; the last weight is the bias."""
-    x = np.column_stack([x, np.ones(len(x))])
-    w, ridge = np.zeros(x.shape[1]), np.eye(x.shape[1])
+    """Linear support vector machine with squared hinge loss, by Newton steps; the last weight is the bias.
+
+    Products are added up over blocks of rows, so no second copy of ``x`` is made.
+    """
+    width = x.shape[1] + 1
+    w, ridge = np.zeros(width), np.eye(width)
     ridge[-1, -1] = 1e-6
     for _ in range(30):
-        inside = y * (x @ w) < 1
-        xi, ci = x[inside], cost[inside]
-        new = np.linalg.solve(ridge + (xi * ci[:, None]).T @ xi, xi.T @ (ci * y[inside]))
+        bend, pull = ridge.copy(), np.zeros(width)
+        for at in range(0, len(x), 4096):
+            part = np.column_stack([x[at : at + 4096], np.ones(len(x[at : at + 4096]))])
+            yi, ci = y[at : at + 4096], cost[at : at + 4096]
+            ci = ci * (yi * (part @ w) < 1)
+            bend += (part * ci[:, None]).T @ part
+            pull += part.T @ (ci * yi)
+        new = np.linalg.solve(bend, pull)
         if np.allclose(new, w, atol=1e-6):
             break
         w = new
@@ -212,7 +220,7 @@ def fit_sentence_weights(texts: list[str], toxic: np.ndarray) -> np.ndarray:
     x, owner = [], []
     for start in range(0, len(texts), 50):
         codes, sentence, text = letters(texts[start : start + 50])
-        x.append(kernel.similarity(codes, sentence, len(text)) @ axes)
+        x.append((kernel.similarity(codes, sentence, len(text)) @ axes).astype(np.float32))
         owner.append(text + start)
     x, text = np.concatenate(x), np.concatenate(owner)
 
@@ -220,9 +228,8 @@ def fit_sentence_weights(texts: list[str], toxic: np.ndarray) -> np.ndarray:
     first, rank = np.cumsum(count) - count, np.zeros(len(text), int)
     taken = ~clean
     for _ in range(3):
-        used = clean | taken
-        cost = np.where(taken, 1 / max(taken.sum(), 1), 1 / max(clean.sum(), 1)) * COST * len(text) / 2
-        machine = _fit_machine(x[used], np.where(taken, 1.0, -1.0)[used], cost[used])
+        cost = (taken / max(taken.sum(), 1) + clean / max(clean.sum(), 1)) * COST * len(text) / 2
+        machine = _fit_machine(x, np.where(taken, 1.0, -1.0), cost)
         order = np.lexsort((-(x @ machine[:-1]), text))
         rank[order] = np.arange(len(text)) - first[text[order]]
         taken = ~clean & (rank < np.maximum(1, TOXIC_SHARE * count[text]))
