@@ -28,8 +28,8 @@ POSITION_BITS = 24
 BUCKETS = 1 << 16
 #: N-grams of the corpus' usual make-up that each bucket is smoothed with.
 PRIOR = 100
-#: Trusted documents the target multinomial is estimated from, at most.
-TRUSTED_SAMPLE = 20_000
+#: Most trusted ids that are sent to every task; beyond that they are joined by a shuffle.
+BROADCAST_IDS = 1_000_000
 #: Documents scoring below this many nats per n-gram are rejected.
 MIN_SCORE = -0.1
 
@@ -127,20 +127,16 @@ def word_hashes(text: Column) -> Column:
 def log_ratios(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     """One row, one column ``ratios``: per bucket, log P(trusted) - log P(corpus).
 
-    The corpus multinomial counts every n-gram of every document.  The trusted one
-    counts those of the documents in ``trusted_ids`` (doc_id), of which the
-    ``TRUSTED_SAMPLE`` with the smallest hash are used, so the list may be
-    broadcast.  Each bucket is smoothed by ``PRIOR`` n-grams of which the usual share is
-    trusted, so rare n-grams say little.  Without a trusted document there is nothing to
-    compare with and every ratio is zero.
+    The corpus multinomial counts every n-gram of every document, the trusted one those of
+    all documents in ``trusted_ids`` (doc_id).  Each bucket is smoothed by ``PRIOR`` n-grams
+    of which the usual share is trusted, so rare n-grams say little.  Without a trusted
+    document there is nothing to compare with and every ratio is zero.
     """
-    sample = (
-        trusted_ids.select("doc_id").where("doc_id is not null").distinct()
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_SAMPLE)
-        .withColumn("trusted", F.lit(1))
-    )
+    trusted = trusted_ids.select("doc_id").where("doc_id is not null").distinct().withColumn("trusted", F.lit(1))
+    if trusted.count() <= BROADCAST_IDS:
+        trusted = F.broadcast(trusted)
     counts = (
-        docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id", "left")
+        docs.select("doc_id", "text").join(trusted, "doc_id", "left")
         .select("trusted", F.explode(let(word_hashes(F.col("text")), ngram_buckets)).alias("bucket"))
         .groupBy("bucket").agg(F.count("*").alias("corpus"), F.count("trusted").alias("trusted"))
     )

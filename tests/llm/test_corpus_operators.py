@@ -155,7 +155,7 @@ def test_plane_files_give_ids_back(bits):
 def test_token_files_equal_the_library(spark, tmp_path):
     path = model_file("word_bpe_49k.json")
     # Made up for the test: capitals that join the mark behind them, and a special token's name in capitals.
-    texts = [*TEXTS, "J\u030c", "H\u0331", "T\u0308", "<|ENDOFTEXT|>", "The <|endoftext|> J\u030c, The\nEnd."]
+    texts = [*TEXTS, "J\u030c", "H\u0331", "T\u0308", "İ.", "İ, aİ.", "<|ENDOFTEXT|>", "The <|endoftext|> J\u030c, The\nEnd."]
     files = token_files.write_token_files(documents(spark, texts), path, f"file://{tmp_path}")
     rows, start, library = token_files.read_token_files(files).orderBy("doc_id").collect(), 0, token_files.Tokenizer.from_file(path)
     for r, text in zip(rows, texts, strict=True):
@@ -202,14 +202,43 @@ def test_pieces_of_merge_rules_are_weighed_by_frequency(spark):
     assert all(r["ids"] not in r["alternatives"] for r in encoded)
 
 
+def test_pieces_of_a_text_are_the_same_in_any_table(spark):
+    path, texts = model_file("piece_bpe_32k.model"), ["information about people", "people want  it", "q", "", None] + ["zz y"] * 40
+    for operator in (piece_encoding.encode_pieces, token_counts.count_tokens):
+        among = {r["doc_id"]: r[-1] for r in operator(documents(spark, texts), path).collect()}
+        for i, text in enumerate(texts[:5]):
+            assert operator(documents(spark, [text]), path).first()[-1] == among[i]
+        assert operator(documents(spark).limit(0), path).collect() == []
+
+
+@pytest.mark.parametrize("broadcast", [0, 1_000_000])
+def test_likelihood_score_counts_all_documents(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(quality_rules, "BROADCAST_IDS", broadcast)
+    texts = [f"common w{i % 7} w{i % 3}" for i in range(60)] + [None]
+    trusted = spark.createDataFrame([(i,) for i in range(0, 60, 4)] + [(None,), (0,), (999,)], "doc_id long")
+    rows = quality_rules.apply_quality_rules(documents(spark, texts), trusted).select("doc_id", "rules.score").collect()
+
+    def grams(text):  # as in the model, but by spelling: no two of these few n-grams share a bucket
+        w = (text or "").split()
+        return w + list(zip(w, w[1:]))
+
+    corpus = Counter(g for t in texts for g in grams(t))
+    good = Counter(g for i in range(0, 60, 4) for g in grams(texts[i]))
+    share = good.total() / corpus.total()
+    for doc_id, score in rows:
+        found = grams(texts[doc_id])
+        ratio = [np.log((good[g] + quality_rules.PRIOR * share) / (corpus[g] + quality_rules.PRIOR) / share) for g in found]
+        assert score == pytest.approx(sum(ratio) / max(len(found), 1))
+
+
 def test_language_of_unseen_words(spark):
     rng = random.Random(2)
     words = {"aa": ["bada", "dabo", "goba", "boda"], "bb": ["xizi", "zyxi", "kyzi", "ziky"]}
     learned = [(i, " ".join(rng.choices(words[k], k=20)), k) for i, k in enumerate(["aa", "bb"] * 20)]
     model = language_id.fit_language_model(spark.createDataFrame(learned, "doc_id long, text string, lang string"))
-    texts = ["bada dabo", "zixi!", "dadabo", "12 ..", None, ""]
+    texts = ["bada dabo", "zixi!", "dadabo", "12 ..", None, "", "½ ² Ⅷ ①"]
     rows = language_id.identify_language(documents(spark, texts), model).orderBy("doc_id").collect()
-    assert [r["language"]["lang"] for r in rows] == ["aa", "bb", "aa", "und", "und", "und"]
+    assert [r["language"]["lang"] for r in rows] == ["aa", "bb", "aa", "und", "und", "und", "und"]
 
 
 def test_quality_neighbours(spark):
