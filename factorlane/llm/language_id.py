@@ -9,19 +9,19 @@ character shorter, and so on.  The language with the highest sum over the text w
 from __future__ import annotations
 
 import functools
-import re
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorlane.llm.recent_words import RecentWords
 
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}+")
 LONGEST_GRAM = 4
 #: Documents per language the model is fitted on, about.
 DOCS_PER_LANGUAGE = 1500

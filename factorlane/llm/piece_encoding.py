@@ -5,9 +5,10 @@ start to every position.  That is the exact cost still to come for a search that
 backward from the end, so A-star pops complete segmentations in order of score
 without exploring any path that is not among them.
 
-A text's N best segmentations are combined from those of its words.  Only the N - 1
-words whose second choice costs least can depart from their best path in them, so
-only these are searched; for the others the cost of the second choice is enough.
+A text's N best segmentations are combined from those of its words.  Each word is searched
+once for its two best paths; its best ids are remembered with what the second path costs.
+Only the N - 1 words whose second choice costs least can depart from their best path in a
+text's N best, so only these are searched for all N.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import functools
 import heapq
 from array import array
 from collections.abc import Iterator
-from itertools import chain
+from heapq import heappop, heappush
 
 import numpy as np
 import pandas as pd
@@ -25,14 +26,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from factorlane.llm.pieces import SPACE, PieceVocabulary, piece_scores
+from factorlane.llm.pieces import SPACE, PieceVocabulary, piece_spelling
 from factorlane.llm.recent_words import RecentWords
 
 N_BEST = 2
 #: Ids' room that the two numbers before a remembered word's ids take.
 HEAD = 4
 #: Segmented words a worker process remembers.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 500_000
 #: Documents encoded and returned together; their ids take far more room than their texts.
 ROWS_AT_ONCE = 200
 ENCODED = (
@@ -48,58 +49,44 @@ class PieceEncoder:
         self.vocabulary, self.n_best = vocabulary, n_best
         self.known = RecentWords(self.best_path, REMEMBERED_WORDS)
 
-    def n_best_paths(self, segment: str) -> list[tuple[float, tuple[int, ...]]]:
+    def n_best_paths(self, segment: str, n_best: int) -> list[tuple[float, tuple[int, ...]]]:
         """Up to N (score, ids) of a segment, best first; of equal ones, longer last pieces first."""
-        ending = self.vocabulary.lattice(segment)
-        forward = self._forward(ending)
+        ending: list[list] = [[] for _ in range(len(segment) + 1)]
+        forward = [0.0] + [float("-inf")] * len(segment)
+        for last, piece in self.vocabulary.ending_pieces(segment):
+            ending[last + 1].append(piece)
+            if (score := forward[last + 1 - piece[0]] + piece[1]) > forward[last + 1]:
+                forward[last + 1] = score
         found, order = [], 0
+        # An entry holds the negative score of the best segmentation it can lead to, its turn, the
+        # place it has reached on its way back, and the score and pieces of what lies behind it.
         agenda = [(-forward[-1], 0, len(segment), 0.0, None)]
-        while agenda and len(found) < self.n_best:
-            _, _, at, behind, path = heapq.heappop(agenda)
+        while agenda:
+            _, _, at, behind, path = heappop(agenda)
             if at == 0:
                 ids: list[int] = []
                 while path:
                     ids.extend(path[0])
                     path = path[1]
                 found.append((behind, tuple(ids)))
+                if len(found) == n_best:
+                    break
                 continue
             for length, score, ids in ending[at]:
                 order += 1
-                so_far = behind + score
-                heapq.heappush(agenda, (-(so_far + forward[at - length]), order, at - length, so_far, (ids, path)))
+                start, so_far = at - length, behind + score
+                heappush(agenda, (-so_far - forward[start], order, start, so_far, (ids, path)))
         return found
 
-    @staticmethod
-    def _forward(ending: list) -> list[float]:
-        """Best score from the start to each position."""
-        scores = [0.0]
-        for end in range(1, len(ending)):
-            scores.append(max(scores[end - length] + score for length, score, _ in ending[end]))
-        return scores
-
     def best_path(self, segment: str) -> bytes:
         """A segment's best path: its score, what the second best loses against it, and its ids.
 
         The two numbers take ``HEAD`` ids' room.  One object for each word keeps the memory
         of many words small and quick to read.
         """
-        none = [float("-inf")] * len(segment)
-        best, second, last = [0.0, *none], [float("-inf"), *none], [None] * (len(segment) + 1)
-        for at, piece in self.vocabulary.ending_pieces(segment):
-            end = at + 1
-            start, score = end - piece[0], piece[1]
-            if (total := best[start] + score) > best[end]:
-                second[end], best[end], last[end] = best[end], total, piece
-            elif total > second[end]:
-                second[end] = total
-            if (total := second[start] + score) > second[end]:
-                second[end] = total
-        at, path = len(segment), []
-        while at:
-            path.append(last[at][2])
-            at -= last[at][0]
-        head = array("d", (best[-1], best[-1] - second[-1]))
-        return head.tobytes() + array("i", chain.from_iterable(reversed(path))).tobytes()
+        (best, ids), *others = self.n_best_paths(segment, 2)
+        head = array("d", (best, best - others[0][0] if others else float("inf")))
+        return head.tobytes() + array("i", ids).tobytes()
 
     def encode(self, text: str | None) -> list[tuple[float, np.ndarray]]:
         """Up to N (score, ids) of a text, best first."""
@@ -119,7 +106,7 @@ class PieceEncoder:
         for at in np.argsort(gaps, kind="stable")[: self.n_best - 1].tolist():
             if gaps[at] == float("inf"):
                 break
-            (best, _), *others = self.n_best_paths(segments[at])
+            (best, _), *others = self.n_best_paths(segments[at], self.n_best)
             changed = [(loss + best - s, (*made, (at, ids))) for loss, made in choices for s, ids in others]
             choices = heapq.nsmallest(self.n_best, choices + changed)
         out = []
@@ -135,12 +122,8 @@ class PieceEncoder:
 class PieceDecoder:
     """Text of a sequence of ids: pieces and runs of byte pieces, less the leading space."""
 
-    def __init__(self, vocabulary: PieceVocabulary):
-        spelling = {i: piece.encode() for piece, (i, _) in vocabulary.pieces.items()}
-        spelling |= {i: bytes([b]) for b, i in enumerate(vocabulary.byte_ids or [])}
-        # the last entry stands for every id that spells nothing
-        self.spelling = np.full(max(spelling) + 2, " ⁇ ".encode(), object)
-        self.spelling[list(spelling)] = list(spelling.values())
+    def __init__(self, model_path: str):
+        self.spelling = piece_spelling(model_path)
 
     def decode(self, ids: np.ndarray) -> str:
         known = np.where((ids >= 0) & (ids < len(self.spelling)), ids, -1)
@@ -149,27 +132,25 @@ class PieceDecoder:
 
 
 @functools.lru_cache(maxsize=1)
-def piece_encoder(model_path: str, scores: bytes | None, n_best: int) -> PieceEncoder:
+def piece_encoder(model_path: str, n_best: int) -> PieceEncoder:
     """One encoder for all tasks of a worker process, with the words it remembers."""
-    return PieceEncoder(PieceVocabulary.load(model_path, scores), n_best)
+    return PieceEncoder(PieceVocabulary.load(model_path), n_best)
 
 
 def encode_pieces(docs: DataFrame, model_path: str, n_best: int = N_BEST) -> DataFrame:
     """``docs`` with one more column, ``encoded``: the ``n_best`` best segmentations.
 
-    ``model_path`` is a SentencePiece model file that the driver and every executor can open;
-    unless it is a unigram model, pieces are first counted over all of ``docs``.  Rows and
-    other columns of ``docs`` come back as they are (a column named ``encoded`` is
-    replaced).  Fields: ``ids`` of the best segmentation; ``scores`` of all, best first;
+    ``model_path`` is a SentencePiece model file that every executor can open.  Rows and other
+    columns of ``docs`` come back as they are (a column named ``encoded`` is replaced).  Fields: ``ids`` of the best segmentation; ``scores`` of all, best first;
     ``alternatives``, the ids of the others.  There are fewer than ``n_best`` if the text
-    has fewer segmentations.  NULL and empty texts have no ids and one score, 0.
+    has fewer segmentations.  NULL and empty texts have no ids and one score, 0.  An empty
+    table gives an empty result.
     """
 
     docs = docs.drop("encoded")
-    scores = piece_scores(docs, model_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = piece_encoder(model_path, scores, n_best)
+        encoder = piece_encoder(model_path, n_best)
         for batch in batches:
             for at in range(0, len(batch), ROWS_AT_ONCE):
                 rows = batch.slice(at, ROWS_AT_ONCE)
@@ -196,7 +177,7 @@ def decode_pieces(encoded: DataFrame, model_path: str, ids: str = "encoded.ids")
 
     @F.pandas_udf("string")
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        decoder = PieceDecoder(PieceVocabulary.load(model_path))
+        decoder = PieceDecoder(model_path)
         for rows in batches:
             yield rows.map(lambda r: None if r is None else decoder.decode(r))
 

@@ -2,76 +2,58 @@
 
 A model file's pieces are taken as a unigram vocabulary: a segmentation's score is the
 sum of its pieces' log probabilities.  A unigram model brings them.  A model of merge
-rules has only the ranks of its merges, which say nothing when added up; its pieces get
-their log frequency in the model's own encoding of all documents.  A character that no single-character piece
-covers becomes its UTF-8 byte pieces (or the unknown piece, runs of which count once)
-at the smallest score less ten.
+rules has only the ranks of its merges, which say nothing when added up.  Word pieces are
+roughly as frequent as one over their rank, so its pieces get the log of that.  Scores thus
+come from the model file alone, and a text has the same pieces in any table.  A character
+that no single-character piece covers becomes its UTF-8 byte pieces (or the unknown piece,
+runs of which count once) at the smallest score less ten.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from array import array
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import ahocorasick
 import numpy as np
-import pyarrow as pa
 import sentencepiece
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
-#: Log frequencies are multiples of 1 / GRAIN, so that sums are exact and equal paths tie.
+#: Scores made of merge ranks are multiples of 1 / GRAIN, so that sums are exact and equal paths tie.
 GRAIN = 1 << 20
-#: Different words that a task gathers before it counts their pieces.
-WORDS_AT_ONCE = 200_000
+#: Rank given to the first merge: the most frequent pieces differ less than their ranks do.
+FIRST_RANK = 100
 
 
-def piece_scores(docs: DataFrame, path: str) -> bytes | None:
-    """Log frequency of each piece id in ``docs`` (text), as doubles; None if the model has log probabilities.
+def piece_score(model: sentencepiece.SentencePieceProcessor, merge_rules: bool) -> Callable[[int], float]:
+    """What gives the score of a piece id: the model's log probability, or one made of its merge rank."""
+    if not merge_rules:
+        return model.get_score
+    return lambda i: round(-math.log(FIRST_RANK - model.get_score(i)) * GRAIN) / GRAIN
 
-    Each piece counts once more than it occurs, so that none is impossible.
-    """
+
+def is_merge_model(path: str) -> bool:
+    """Whether a model file holds merge rules and not log probabilities."""
     proto = sentencepiece_model_pb2.ModelProto()
     with open(path, "rb") as file:
         proto.ParseFromString(file.read())
-    if proto.trainer_spec.model_type == proto.trainer_spec.UNIGRAM:
-        return None
-    size = len(proto.pieces)
-    # Where no piece holds a space mark after another character, words are encoded one by one.
-    by_word = not any(SPACE in p.piece.lstrip(SPACE) for p in proto.pieces)
-    words_of = re.compile(" +[^ ]*" if by_word else "(?s:.+)").findall
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, words, counts = sentencepiece.SentencePieceProcessor(model_file=path), Counter(), np.zeros(size)
-
-        def count_pieces() -> None:
-            encoded = model.encode([word[1:] for word in words], num_threads=1)  # which puts a space before each
-            times = np.repeat(np.fromiter(words.values(), np.int64), np.fromiter(map(len, encoded), np.int64))
-            counts[:] += np.bincount(np.fromiter(chain.from_iterable(encoded), np.int64), times, size)
-            words.clear()
-
-        for batch in batches:
-            for text in batch["text"].to_pylist():
-                if text:
-                    words.update(words_of(" " + text))
-                if len(words) >= WORDS_AT_ONCE:
-                    count_pieces()
-        count_pieces()
-        used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used].astype(np.int64))], ["id", "n"])
-
-    found = docs.select("text").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
-    counts = dict(map(tuple, found.collect()))  # one row for each piece at most
-    total = sum(counts.values()) + size
-    return array("d", (round(math.log((counts.get(i, 0) + 1) / total) * GRAIN) / GRAIN for i in range(size))).tobytes()
+    return proto.trainer_spec.model_type == proto.trainer_spec.BPE
+
+
+def piece_spelling(path: str) -> np.ndarray:
+    """The bytes that each piece id spells; one more entry, the last, stands for ids that spell nothing."""
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    spelling = np.full(model.vocab_size() + 1, " ⁇ ".encode(), object)
+    for i in range(model.vocab_size()):
+        if model.is_byte(i):
+            spelling[i] = bytes([int(model.id_to_piece(i)[3:-1], 16)])
+        elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
+            spelling[i] = model.id_to_piece(i).encode()
+    return spelling
 
 
 @dataclass
@@ -87,13 +69,13 @@ class PieceVocabulary:
     segment: re.Pattern | None
 
     @classmethod
-    def load(cls, path: str, scores: bytes | None = None) -> PieceVocabulary:
-        """Read a model file.  Its normalisation must be the identity.  ``scores`` replace its own."""
+    def load(cls, path: str) -> PieceVocabulary:
+        """Read a model file.  Its normalisation must be the identity."""
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         if model.normalize("A Ａ") != f"{SPACE}A{SPACE}Ａ":
             raise ValueError(f"{path}: only models that leave text as it is, but for a leading space, are supported")
         special = (model.is_control, model.is_unknown, model.is_unused, model.is_byte)
-        score_of = array("d", scores).__getitem__ if scores else model.get_score
+        score_of = piece_score(model, is_merge_model(path))
         pieces = {
             model.id_to_piece(i): (i, score_of(i))
             for i in range(model.vocab_size())

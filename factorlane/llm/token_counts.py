@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorlane.llm.pieces import PieceVocabulary, piece_scores
+from factorlane.llm.pieces import PieceVocabulary
 from factorlane.llm.recent_words import RecentWords
 
 #: Counted words a worker process remembers.
@@ -63,24 +63,22 @@ class PieceCounter:
 
 
 @functools.lru_cache(maxsize=1)
-def piece_counter(model_path: str, scores: bytes | None) -> PieceCounter:
+def piece_counter(model_path: str) -> PieceCounter:
     """One counter for all tasks of a worker process, with the words it remembers."""
-    return PieceCounter(PieceVocabulary.load(model_path, scores))
+    return PieceCounter(PieceVocabulary.load(model_path))
 
 
 def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     """``docs`` with one more column, ``tokens``: fields ``n_tokens`` and ``score``.
 
-    ``model_path`` is a SentencePiece model file that the driver and every executor can open;
-    unless it is a unigram model, pieces are first counted over all of ``docs``.  Rows and
-    other columns of ``docs`` come back as they are (a column named ``tokens`` is
-    replaced).  NULL and empty texts have no tokens and score 0.
+    ``model_path`` is a SentencePiece model file that every executor can open.  Rows and other
+    columns of ``docs`` come back as they are (a column named ``tokens`` is replaced).  NULL
+    and empty texts have no tokens and score 0.  An empty table gives an empty result.
     """
-    scores = piece_scores(docs, model_path)
 
     @F.pandas_udf("n_tokens long, score double")
     def counted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        counter = piece_counter(model_path, scores)
+        counter = piece_counter(model_path)
         for texts in batches:
             yield pd.DataFrame([counter.count(t) for t in texts], columns=["n_tokens", "score"])
 

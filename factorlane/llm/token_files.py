@@ -138,7 +138,7 @@ class WordTokenizer:
     def _word(self, word: str) -> bytes:
         """Letters go straight to the merge rules; a full stop or comma behind them is a token of its own."""
         letters, mark = (word[:-1], word[-1]) if word[-1:] in (".", ",") else (word, "")
-        if not letters.isalpha():
+        if not letters.lower().isalpha():  # a capital may become a letter and a mark
             return self._whole(word)
         if mark:
             return self.words[letters] + self.words[mark]
