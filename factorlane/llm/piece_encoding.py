@@ -137,17 +137,26 @@ def piece_encoder(model_path: str, n_best: int) -> PieceEncoder:
     return PieceEncoder(PieceVocabulary.load(model_path), n_best)
 
 
-def encode_pieces(docs: DataFrame, model_path: str, n_best: int = N_BEST) -> DataFrame:
+@functools.lru_cache(maxsize=1)
+def piece_decoder(model_path: str) -> PieceDecoder:
+    """One decoder for all tasks of a worker process."""
+    return PieceDecoder(model_path)
+
+
+def encode_pieces(docs: DataFrame, model_path: str, n_best: int = N_BEST, spelt: bool = False) -> DataFrame:
     """``docs`` with one more column, ``encoded``: the ``n_best`` best segmentations.
 
     ``model_path`` is a SentencePiece model file that every executor can open.  Rows and other
     columns of ``docs`` come back as they are (a column named ``encoded`` is replaced).  Fields: ``ids`` of the best segmentation; ``scores`` of all, best first;
     ``alternatives``, the ids of the others.  There are fewer than ``n_best`` if the text
-    has fewer segmentations.  NULL and empty texts have no ids and one score, 0.  An empty
+    has fewer segmentations.  With ``spelt``, one more field, ``decoded``, is the text that
+    ``ids`` spell, as ``decode_pieces`` gives it without a pass of its own.  NULL and empty texts have no ids and one score, 0.  An empty
     table gives an empty result.
     """
 
     docs = docs.drop("encoded")
+    kind = T.StructType([*ENCODED.fields, T.StructField("decoded", T.StringType())]) if spelt else ENCODED
+    names = kind.names
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(model_path, n_best)
@@ -155,17 +164,18 @@ def encode_pieces(docs: DataFrame, model_path: str, n_best: int = N_BEST) -> Dat
             for at in range(0, len(batch), ROWS_AT_ONCE):
                 rows = batch.slice(at, ROWS_AT_ONCE)
                 found = [encoder.encode(text) for text in rows["text"].to_pylist()]
-                encoded = pa.StructArray.from_arrays(
-                    [
-                        pa.array([r[0][1] for r in found], pa.list_(pa.int32())),
-                        pa.array([[score for score, _ in r] for r in found], pa.list_(pa.float64())),
-                        pa.array([[ids for _, ids in r[1:]] for r in found], pa.list_(pa.list_(pa.int32()))),
-                    ],
-                    ["ids", "scores", "alternatives"],
-                )
+                fields = [
+                    pa.array([r[0][1] for r in found], pa.list_(pa.int32())),
+                    pa.array([[score for score, _ in r] for r in found], pa.list_(pa.float64())),
+                    pa.array([[ids for _, ids in r[1:]] for r in found], pa.list_(pa.list_(pa.int32()))),
+                ]
+                if spelt:
+                    decode = piece_decoder(model_path).decode
+                    fields.append(pa.array([decode(r[0][1]) for r in found], pa.string()))
+                encoded = pa.StructArray.from_arrays(fields, names)
                 yield pa.RecordBatch.from_arrays([*rows.columns, encoded], [*rows.schema.names, "encoded"])
 
-    return docs.mapInArrow(encode, T.StructType([*docs.schema.fields, T.StructField("encoded", ENCODED)]))
+    return docs.mapInArrow(encode, T.StructType([*docs.schema.fields, T.StructField("encoded", kind)]))
 
 
 def decode_pieces(encoded: DataFrame, model_path: str, ids: str = "encoded.ids") -> DataFrame:
@@ -177,7 +187,7 @@ def decode_pieces(encoded: DataFrame, model_path: str, ids: str = "encoded.ids")
 
     @F.pandas_udf("string")
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        decoder = PieceDecoder(model_path)
+        decoder = piece_decoder(model_path)
         for rows in batches:
             yield rows.map(lambda r: None if r is None else decoder.decode(r))
 

@@ -62,9 +62,10 @@ def piece_encodings(spark: SparkSession, folder: str) -> DataFrame:
     """The best piece segmentations of every document, and whether the best spells its text."""
     path = tokenizer_file(PIECE_MODEL)
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    encoded = piece_encoding.decode_pieces(piece_encoding.encode_pieces(docs, path), path)
-    same = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", F.size("encoded.ids").alias("n_pieces"), "encoded.*", same.alias("round_trip"))
+    encoded = piece_encoding.encode_pieces(docs, path, spelt=True)
+    same = F.col("encoded.decoded") == F.coalesce("text", F.lit(""))
+    fields = [f"encoded.{name}" for name in piece_encoding.ENCODED.names]
+    return encoded.select("doc_id", F.size("encoded.ids").alias("n_pieces"), *fields, same.alias("round_trip"))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
