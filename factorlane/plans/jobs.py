@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorlane.functions.numeric import finite
+from factorlane.operators import allocation
+from factorlane.operators import blend as bl
 from factorlane.operators import factors as fa
 from factorlane.operators import ic as ic_ops
 from factorlane.operators import panel as pn
 from factorlane.operators import portfolios as pf
 from factorlane.operators import ranks
+from factorlane.operators import regimes as rg
 from factorlane.operators import timeseries as ts
 from factorlane.operators.backtest import portfolio_backtest as _backtest
 from factorlane.operators.correlation import common_universe as _common_universe
@@ -451,6 +454,60 @@ def window_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dg.window_sweep(research_panel(spark, tables_dir, pin=True))
 
 
+def signal_blend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One signal a ticker and session, blended from built-in factors and caller signals by yearly models.
+
+    The models are written beside it, one row for each year, and their feature importances, one
+    row for each year and feature; caller signals are named ``caller:<factor>`` there.
+    """
+    panel = research_panel(spark, tables_dir, pin=True)
+    priced = panel.bars.where("close is not null")
+    caller = ranks.cross_rank(_carry_forward(caller_signals(spark, tables_dir, pin=True), priced))
+    caller = caller.select(F.concat(F.lit("caller:"), "factor").alias("factor"), "date", "ticker", F.col("rank").alias("signal"))
+    names = [*fa.FACTOR_NAMES, *[r["factor"] for r in caller.select("factor").distinct().orderBy("factor").collect()]]
+    features = builtin_signals(panel).select("factor", "date", "ticker", "signal").unionByName(caller)
+    returns = ic_ops.forward_returns_wide(panel.bars, [bl.HORIZON])
+    returns = returns.select("date", "ticker", F.col(f"h{bl.HORIZON}").alias("fwd_return"))
+    rows = bl.feature_rows(panel.bars, features, returns, names).checkpoint()
+    out = run_dir(spark, "signal_blend")
+    bl.yearly_models(rows, panel.calendar, len(names)).write.parquet(f"{out}/models")
+    models = spark.read.parquet(f"{out}/models")
+    named = F.arrays_zip(F.array(*map(F.lit, names)).alias("feature"), F.col("importances").alias("importance"))
+    models.select("year", F.inline(named)).write.parquet(f"{out}/importances")
+    return bl.blend(rows, models)
+
+
+def regime_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each built-in factor predicts in calm and in turbulent markets.
+
+    Each session's regime and its probability are written beside the report.
+    """
+    panel = research_panel(spark, tables_dir, pin=True)
+    found = rg.market_regimes(dg.equal_weight_benchmark(panel.daily_returns).select("date", "ret"))
+    if found is None:
+        regimes = spark.createDataFrame([], "regime int, mean_ret double, std_ret double, stay_prob double")
+        sessions = spark.createDataFrame([], "date date, regime int, probability double")
+    else:
+        regimes, sessions = found
+    out = f"{run_dir(spark, 'regime_report')}/sessions"
+    sessions.write.parquet(out)
+    ic = ic_ops.ic_series(
+        builtin_signals(panel), ic_ops.forward_returns_wide(panel.bars, [1]), panel.calendar, [1], only=True
+    )
+    return rg.regime_report(regimes, spark.read.parquet(out), ic, builtin_names_df(spark))
+
+
+def factor_allocation(
+    spark: SparkSession, tables_dir: str, risk_aversion: float = allocation.RISK_AVERSION
+) -> DataFrame:
+    """Monthly weights across the built-in factors' long/short portfolios, by risk parity and by mean variance."""
+    panel = research_panel(spark, tables_dir, pin=True)
+    report = FactorReport(panel, builtin_signals(panel), builtin_names_df(spark))
+    return allocation.factor_allocation(
+        report.long_short_returns, panel.calendar, report.schedule, risk_aversion=risk_aversion
+    )
+
+
 # --- reports ----------------------------------------------------------------------------------------------
 
 

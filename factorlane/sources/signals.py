@@ -92,16 +92,12 @@ def carry_forward(signals: DataFrame, bars: DataFrame) -> DataFrame:
     """``(factor, date, ticker, signal, signal_date, age_days)``: for every factor and row of
     ``bars`` (date, ticker), the ticker's latest signal on or before that date.
 
-    A value is repeated up to the day before the next one, so each signal meets only the
-    sessions it covers; nothing is looked up twice."""
-    following = Window.partitionBy("factor", "ticker").orderBy("date")
-    spans = signals.select(
-        "factor", "ticker", "signal", F.col("date").alias("signal_date"), F.lead("date").over(following).alias("until")
-    )
-    sessions = bars.groupBy("ticker").agg(F.sort_array(F.collect_set("date")).alias("sessions"))
-    covered = F.filter(
-        "sessions", lambda d: (d >= F.col("signal_date")) & (F.col("until").isNull() | (d < F.col("until")))
-    )
-    rows = spans.join(sessions, "ticker").withColumn("date", F.explode(covered))
-    age = F.date_diff("date", "signal_date").alias("age_days")
-    return rows.select("factor", "date", "ticker", "signal", "signal_date", age)
+    Signals and sessions stand in one table, and a window over each factor and ticker carries
+    the last signal on, so the work grows with the rows."""
+    marked = signals.select("factor", "ticker", "date", F.struct("signal", F.col("date").alias("signal_date")).alias("held"))
+    asked = signals.select("factor", "ticker").distinct().join(bars.select("ticker", "date"), "ticker")
+    both = marked.withColumn("asked", F.lit(False)).unionByName(asked.withColumn("asked", F.lit(True)), allowMissingColumns=True)
+    so_far = Window.partitionBy("factor", "ticker").orderBy("date")  # equal dates included
+    rows = both.withColumn("held", F.last("held", ignorenulls=True).over(so_far)).where("asked and held is not null")
+    age = F.date_diff("date", "held.signal_date").alias("age_days")
+    return rows.select("factor", "date", "ticker", "held.signal", "held.signal_date", age)
