@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from factorlane.operators.ic import ic_half_life
 from factorlane.plans import diagnostics, jobs
 from factorlane.sources.feed import normalize_feed
@@ -70,3 +72,29 @@ def test_a_restated_close_replaces_the_first_and_a_missing_one_does_not(spark, t
         streams._write_epoch(rows, path, epoch)
     got = {r["ticker"]: r["close"] for r in streams._landed(spark, path, "prices").collect()}
     assert got == {"A": 8.0, "B": 5.0, "C": None}
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0), (1, 2, 0)])
+def test_rows_of_one_batch_may_arrive_apart(spark, tmp_path, order):
+    """The stream ends where a merge of the whole table does, whatever arrives first."""
+    at, day = dt.datetime(2024, 1, 5, 21), dt.datetime(2024, 1, 2)
+    files = [
+        [(1, 1, at, ["A", "B"], day, "A", None, 9.0, 1.0)],  # only an adjusted price so far
+        [(1, 1, at, ["A", "B"], day, "B", 5.0, 4.0, None)],  # the batch has raw prices after all
+        [(2, 2, at, ["B"], day, "B", 6.0, None, None), (1, 1, at, ["A", "B"], day, "B", 5.0, 4.0, None)],
+    ]
+    schema = SCHEMAS["price_feed"]
+    for name, cells in (("prices", [(D(2024, 1, 2), "C", 1.0)]), ("volumes", [])):
+        spark.createDataFrame(cells, SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for i in order:
+        spark.createDataFrame(files[i], schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "price_feed.parquet"))
+        streamed = sorted(map(tuple, streams.stream_refresh_store(spark, str(tmp_path)).collect()))
+    assert streamed == sorted(map(tuple, jobs.refresh_store(spark, str(tmp_path)).collect()))
+    assert [r[2:] for r in streamed] == [("B", 6.0), ("C", 1.0), ("A", 1.0)]
+
+
+def test_streams_of_empty_tables_give_no_rows(spark, tmp_path):
+    for name, schema in SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for job in (streams.stream_validate_signals, streams.stream_refresh_store, streams.stream_factor_panel, streams.stream_ic_series):
+        assert job(spark, str(tmp_path)).collect() == []

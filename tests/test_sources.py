@@ -102,6 +102,30 @@ def test_a_merge_stopped_at_any_write_shows_nothing_and_can_be_repeated(spark, m
     assert [r["value"] for r in sorted(store.scan().collect())] == [12.0, 12.0, 2.0, 2.0]
 
 
+def test_a_batch_that_changes_takes_back_what_it_gave(spark):
+    store = st.MarketStore(spark, run_dir(spark, "test_revised"))
+    store.seed(
+        spark.createDataFrame([(D1, "A", 10.0)], "date date, ticker string, close double"),
+        spark.createDataFrame([], "date date, ticker string, volume double"),
+    )
+    at, other_year = dt.datetime(2024, 1, 5, 21), dt.datetime(2023, 3, 1)
+
+    def prices_after(*rows):
+        st.refresh_all(store, feed_rows(spark, rows))
+        return {(r["date"], r["ticker"]): r["close"] for r in store.prices.collect()}
+
+    older = (1, 10, at, ["A"], ts(D1), "A", 11.0, None, None)
+    assert prices_after(older, (2, 20, at, ["A"], ts(D1), "A", 12.0, None, None)) == {(D1, "A"): 12.0}
+    # corrected, with as many rows; then moved to another year, so the older batch's value shows again
+    assert prices_after(older, (2, 20, at, ["A"], ts(D1), "A", 13.0, None, None)) == {(D1, "A"): 13.0}
+    moved = (2, 20, at, ["A"], other_year, "A", 13.0, None, None)
+    assert prices_after(older, moved) == {(D1, "A"): 11.0, (other_year.date(), "A"): 13.0}
+    # both batches lose their price, which leaves the source's value and an empty year
+    gone = [(b, r, at, ["A"], t, "A", None, None, 1.0) for b, r, t in ((1, 10, ts(D1)), (2, 20, ts(D1)))]
+    assert prices_after(*gone) == {(D1, "A"): 10.0}
+    assert st.refresh_all(store, feed_rows(spark, gone + gone)) == {"prices": 0, "volumes": 0}
+
+
 def test_incremental_refresh_skips_when_current(spark):
     store = st.MarketStore(spark, run_dir(spark, "test_incr"))
     prices = spark.createDataFrame([(D3, "A", 10.0)], "date date, ticker string, close double")
