@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorlane.llm.components import connected_components
+from factorlane.llm.dealing import deal
 from factorlane.session import ensure_checkpoint_dir
 
 SHINGLE = 3
@@ -221,7 +222,10 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_distance: int =
         return pd.Series([fingerprint(t, shingle) for t in texts], dtype="int64")
 
     prints = docs.select("doc_id", printed("text").alias("fingerprint")).checkpoint()
-    classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
+    # All copies of a text have one fingerprint, so its documents are dealt to many tasks.
+    prints = prints.withColumn("dealt", deal("doc_id", prints.count()))
+    cells = prints.groupBy("fingerprint", "dealt").agg(F.min("doc_id").alias("first_id")).checkpoint()
+    classes = cells.groupBy("fingerprint").agg(F.min("first_id").alias("first_id")).checkpoint()
     links = link_fingerprints(classes.select("fingerprint"), max_distance)
     roots = connected_components(links).withColumnRenamed("node", "fingerprint")
     members = classes.join(roots, "fingerprint")
@@ -230,4 +234,5 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_distance: int =
     ids = classes.join(linked, "fingerprint", "left").select(
         "fingerprint", F.coalesce("linked_id", "first_id").alias("component_id")
     )
-    return prints.join(ids, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    ids = cells.select("fingerprint", "dealt").join(ids, "fingerprint")
+    return prints.join(ids, ["fingerprint", "dealt"]).select("doc_id", "fingerprint", "component_id")
