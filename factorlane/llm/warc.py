@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import io
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -20,6 +21,9 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factorlane.llm.dealing import deal
+from factorlane.session import ensure_checkpoint_dir
+
 MAGIC = b"\x1f\x8b\x08"
 VERSION = b"WARC/1."
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -27,6 +31,8 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 MIN_REVISIT_BYTES = 0
 #: Bytes of an archive that one task looks through.
 SPLIT_BYTES = 32 << 20
+#: Bytes of an archive that a task keeps at hand.
+BUFFER_BYTES = 4 << 20
 _LOOK = 1 << 16
 _PAGE = "urn:page:"
 RECORDS = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
@@ -65,16 +71,19 @@ def write_warc(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z"
     its own name, so one that is repeated leaves an unlisted file behind, never a broken archive.
     """
     spark = pages.sparkSession
+    ensure_checkpoint_dir(spark)
     full = pages.select(
         "page_id", "url", F.coalesce(F.col("html"), F.lit("")).cast("binary").alias("payload")
-    ).withColumn("key", F.unhex(F.sha1("payload")))
-    first = (
+    ).withColumn("key", F.unhex(F.sha1("payload"))).withColumn("dealt", deal("page_id", pages.count()))
+    # Pages of one payload are dealt to many tasks; only ids and digests of repeated ones are joined with them.
+    cells = (
         full.where(F.octet_length("payload") >= min_bytes)
-        .groupBy("key").agg(F.min("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
-        .select("key", "first_id")
+        .groupBy("key", "dealt").agg(F.min("page_id").alias("first_id"), F.count("*").alias("n")).checkpoint()
     )
+    repeated = cells.groupBy("key").agg(F.min("first_id").alias("first_id"), F.sum("n").alias("n")).where("n > 1")
+    first = cells.select("key", "dealt").join(repeated.select("key", "first_id"), "key")
     refers_to = F.when(F.col("first_id") != F.col("page_id"), F.col("first_id"))
-    records = full.join(first, "key", "left").select("page_id", "url", "payload", refers_to.cast("string").alias("refers_to"))
+    records = full.join(first, ["key", "dealt"], "left").select("page_id", "url", "payload", refers_to.cast("string").alias("refers_to"))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         batch = next(batches, None)
@@ -178,7 +187,8 @@ def read_warc(archives: DataFrame, split_bytes: int = SPLIT_BYTES, payloads: boo
             for path, size, start in batch.itertuples(index=False):
                 files, name = pyarrow.fs.FileSystem.from_uri(path)
                 rows, held = [], 0
-                with files.open_input_file(name) as file:
+                # Looking for a record and unpacking it go over the same bytes, which are read once.
+                with io.BufferedReader(files.open_input_file(name), BUFFER_BYTES) as file:
                     for row in records_in_range(file, start, min(size, start + split_bytes)):
                         rows.append(row if payloads else (*row[:-1], None))
                         held += row[1]

@@ -12,6 +12,7 @@ import pytest
 
 from factorlane.llm import (
     benchmark_overlap,
+    dealing,
     language_id,
     piece_encoding,
     quality_classifier,
@@ -268,3 +269,14 @@ def test_recent_words_stay_few_and_right():
         assert known[word] == word.upper() and known["the"] == "THE"
         assert len(known) + len(known.older) <= 6
     assert asked.count("the") == 1
+
+
+def test_copies_of_one_text_are_dealt_to_many_tasks(spark, tmp_path):
+    texts = ["the same five words here"] * 300 + [f"only text {i} of its kind {i * i}" for i in range(100)]
+    groups = simhash.near_duplicates(documents(spark, texts)).collect()
+    assert {r["component_id"] for r in groups if r["doc_id"] < 300} == {0} and len(groups) == len(texts)
+    pages = spark.createDataFrame([(i, None, t) for i, t in enumerate(texts)], "page_id long, url string, html string")
+    records = warc.read_warc(warc.write_warc(pages, f"file://{tmp_path}")).collect()
+    assert {r["page_id"] for r in records if r["refers_to"] == 0} == set(range(1, 300)) and len(records) == len(texts)
+    classes = {r[0] for r in pages.select(dealing.deal("page_id", 400)).distinct().collect()}
+    assert len(classes) > 10 and max(classes) < 20
