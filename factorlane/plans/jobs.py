@@ -21,8 +21,10 @@ from factorlane.operators import panel as pn
 from factorlane.operators import portfolios as pf
 from factorlane.operators import ranks
 from factorlane.operators import regimes as rg
+from factorlane.operators import risk_drivers as rd
 from factorlane.operators import timeseries as ts
 from factorlane.operators.backtest import portfolio_backtest as _backtest
+from factorlane.operators.confidence import confidence_intervals
 from factorlane.operators.correlation import common_universe as _common_universe
 from factorlane.operators.correlation import factor_correlation as _factor_correlation
 from factorlane.operators.premia import factor_premia as _premia
@@ -78,6 +80,15 @@ def builtin_signals(panel: pn.ResearchPanel) -> DataFrame:
     return fa.factor_panel(panel.bars)
 
 
+def all_signals(spark: SparkSession, tables_dir: str, panel: pn.ResearchPanel, out: str) -> DataFrame:
+    """Built-in factors, written to ``out``, and caller signals together; a caller
+    signal named like a built-in factor replaces it."""
+    builtin_signals(panel).select("factor", "date", "ticker", "signal").write.parquet(f"{out}/factors")
+    builtin = spark.read.parquet(f"{out}/factors")
+    caller = caller_signals(spark, tables_dir, pin=True)
+    return builtin.join(caller.select("factor").distinct(), "factor", "left_anti").unionByName(caller)
+
+
 def builtin_names_df(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([(n,) for n in fa.FACTOR_NAMES], "factor string")
 
@@ -508,6 +519,29 @@ def factor_allocation(
     )
 
 
+def signal_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """95% intervals of the mean IC, ICIR and Sharpe ratio of every built-in factor and caller signal."""
+    panel = research_panel(spark, tables_dir, pin=True)
+    signals = all_signals(spark, tables_dir, panel, run_dir(spark, "signal_confidence"))
+    report = FactorReport(panel, signals)
+    ic = ic_ops.ic_series(signals, ic_ops.forward_returns_wide(panel.bars, [1]), panel.calendar, [1], only=True)
+    return confidence_intervals(ic, report.long_short_returns, report.factors)
+
+
+def risk_drivers(spark: SparkSession, tables_dir: str, n_drivers: int = rd.N_DRIVERS) -> DataFrame:
+    """The common drivers of each year's returns and what they explain of every ticker's risk.
+
+    Each driver's return per session is written beside the loadings.
+    """
+    panel = research_panel(spark, tables_dir, pin=True)
+    profiles = rd.yearly_profiles(panel.daily_returns, panel.calendar).checkpoint()
+    out = run_dir(spark, "risk_drivers")
+    rd.driver_loadings(profiles, rd.year_drivers(profiles, n_drivers)).write.parquet(f"{out}/loadings")
+    loadings = spark.read.parquet(f"{out}/loadings")
+    rd.driver_returns(loadings, panel.daily_returns).write.parquet(f"{out}/returns")
+    return loadings.drop("holding")
+
+
 # --- reports ----------------------------------------------------------------------------------------------
 
 
@@ -543,12 +577,7 @@ def factor_report(
     """Built-in factors and caller signals evaluated together; a caller signal
     named like a built-in factor replaces it."""
     panel = research_panel(spark, tables_dir, pin=True, n_tickers=n_tickers)
-    out = run_dir(spark, "factor_report")
-    builtin = builtin_signals(panel).select("factor", "date", "ticker", "signal")
-    builtin.write.parquet(f"{out}/factors")
-    builtin = spark.read.parquet(f"{out}/factors")
-    caller = caller_signals(spark, tables_dir, pin=True)
-    combined = builtin.join(caller.select("factor").distinct(), "factor", "left_anti").unionByName(caller)
+    combined = all_signals(spark, tables_dir, panel, run_dir(spark, "factor_report"))
     rep = FactorReport(panel, combined, config=config)
     names = sorted(r[0] for r in rep.factors.collect())
     return _publish(rep, spark, "factor_report", names)
