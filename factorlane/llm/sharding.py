@@ -1,10 +1,12 @@
 """Shards of equal size that keep linked documents together.
 
 Balanced label propagation: every linked document starts with the label of a shard, given
-by a hash of its id.  In each pass, documents see the labels of their neighbours and wish
-for the shard that most of them name, among those with room for all of them; the room left
-in a shard decides how many wishes come true.  Passes go on until one grants nothing.
-Documents without links then fill the shards up to counts that are at most one apart.
+by a hash of its id.  In each pass, documents see the present labels of their neighbours and
+wish for the one that most of them bear, among shards with room for all of them; the room
+left in a shard decides how many wishes come true.  Documents whose wish does not come true
+take the wished label in about half of the cases, so labels spread from pass to pass until
+a pass grants nothing.  Documents without links then fill the shards up to counts that are
+at most one apart.
 
 Documents with equal texts are linked, so those of one text always agree.  Only a text that
 no shard has room for is spread, over as few shards as can be; there are fewer such texts
@@ -54,23 +56,33 @@ def grant(lots: Iterable[tuple[int, int, int, int]], room: list[int]) -> list[tu
     return granted
 
 
+def spread_labels(cells: DataFrame, refused: DataFrame, turn: int) -> DataFrame:
+    """Labels after a pass: of the documents of ``refused`` (text_key, target), about half take the target."""
+    follows = F.col("target").isNotNull() & (F.pmod(F.xxhash64("text_key", "label", F.lit(turn)), F.lit(2)) == 0)
+    label = F.when(follows, F.col("target")).otherwise(F.col("label"))
+    moved = cells.join(refused, "text_key").select("text_key", label.alias("label"), "n")
+    return moved.groupBy("text_key", "label").agg(F.sum("n").alias("n"))
+
+
 def propagate_labels(cells: DataFrame, room: list[int]) -> tuple[DataFrame, list[tuple[bytearray, list[tuple[int, int]]]]]:
-    """Find a shard for the texts of ``cells`` (text_key, home, n), which name ``home`` n times.
+    """Find a shard for the texts of ``cells`` (text_key, label, n): n documents of a text bear a label.
 
     Returns (text_key, shard) of the texts that lie in one shard, and those that are spread
     with their (shard, count).  Takes all of them off ``room``, the free places of each shard.
     """
     spark = cells.sparkSession
     ensure_checkpoint_dir(spark)
-    label = F.struct(F.col("n").alias("votes"), F.xxhash64("text_key", "home").alias("tie"), F.col("home").alias("shard"))
-    texts = cells.groupBy("text_key").agg(
-        F.sum("n").alias("n"), F.sort_array(F.collect_list(label), asc=False)["shard"].alias("labels")
-    ).checkpoint()
+    vote = F.struct(F.col("n").alias("votes"), F.xxhash64("text_key", "label").alias("tie"), "label")
+
+    def neighbours(cells: DataFrame) -> DataFrame:
+        """Each text's documents and their labels, the most frequent first; there are no more labels than shards."""
+        labels = F.sort_array(F.collect_list(vote), asc=False)["label"]
+        return cells.groupBy("text_key").agg(F.sum("n").alias("n"), labels.alias("labels")).checkpoint()
 
     def spread_all(rows: DataFrame) -> list:
         return [(r["text_key"], spread(r["n"], room)) for r in sorted(rows.select("n", "text_key").collect(), reverse=True)]
 
-    largest = max(room)
+    largest, texts = max(room), neighbours(cells)
     parted = spread_all(texts.where(F.col("n") > largest))  # fewer than there are shards
     texts, placed, turn = texts.where(F.col("n") <= largest), [], 0
     while True:
@@ -91,9 +103,10 @@ def propagate_labels(cells: DataFrame, room: list[int]) -> tuple[DataFrame, list
         table = spark.createDataFrame(granted, "target int, magnitude int, lot int").withColumn("granted", F.lit(True))
         answered = wishes.join(F.broadcast(table), ["target", "magnitude", "lot"], "left").checkpoint()
         placed.append(answered.where("granted").select("text_key", F.col("target").alias("shard")))
-        texts, turn = answered.where("granted is null"), turn + 1
+        cells = spread_labels(cells, answered.where("granted is null").select("text_key", "target"), turn).checkpoint()
+        texts, turn = neighbours(cells), turn + 1
     parted += spread_all(texts)  # each is larger than any room left, so again they are few
-    none = cells.select("text_key", F.col("home").alias("shard")).limit(0)
+    none = cells.select("text_key", F.col("label").alias("shard")).limit(0)
     return reduce(DataFrame.union, placed or [none]), parted
 
 
@@ -143,7 +156,7 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
 
     copies = slim.groupBy("text_key", "home").agg(F.count("*").alias("n"))
     linked = copies.withColumn("copies", F.sum("n").over(Window.partitionBy("text_key"))).where("copies > 1").drop("copies").checkpoint()
-    whole, parted = propagate_labels(linked, room)
+    whole, parted = propagate_labels(linked.withColumnRenamed("home", "label"), room)
     # joined by home too, so that the copies of one text are dealt to many tasks
     placed = slim.join(linked.join(whole, "text_key").select("text_key", "home", "shard"), ["text_key", "home"], "left")
     if parted:

@@ -130,6 +130,18 @@ def test_only_texts_that_fit_nowhere_are_spread(spark):
     assert sum(n > 1 for n in shards_of_texts([f"text {i // 5}" for i in range(150)], 7).values()) <= 2
 
 
+def test_labels_spread_between_neighbours(spark):
+    cells = spark.createDataFrame([(b"a", s, 10) for s in range(8)] + [(b"b", 1, 5)], "text_key binary, label int, n long")
+    refused = spark.createDataFrame([(b"a", 3)], "text_key binary, target int")
+    named = []
+    for turn in range(4):
+        cells = sharding.spread_labels(cells, refused, turn).checkpoint()
+        rows = cells.collect()
+        assert sum(r["n"] for r in rows) == 80  # the other text has found its shard and is gone
+        named.append(max((r["n"], r["label"]) for r in rows))
+    assert named == sorted(named) and named[0][0] < named[-1][0] and named[-1][1] == 3
+
+
 def test_archive_round_trip_in_small_splits(spark, tmp_path):
     html = ["<p>a</p>", "<p>a</p>", None, "", "long " * 9000, "\x1f\u008b ü"]
     pages = spark.createDataFrame([(i, None if i == 2 else f"http://x/ {i}", h) for i, h in enumerate(html)], "page_id long, url string, html string")
