@@ -1,5 +1,6 @@
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -133,3 +134,17 @@ def test_trailing_max_matches_brute_force(make_panel, n):
         assert col(got.filter(F.col("ticker") == t), "hi") == want
         slow = p.filter(F.col("ticker") == t).withColumn("hi", ts.rolling_max(F.col("close"), n))
         assert col(slow, "hi") == want
+
+
+def test_statistics_of_whole_series_equal_those_of_windows(spark, make_panel):
+    rng = np.random.default_rng(3)
+    x = [None if i in (9, 30) else float(v) for i, v in enumerate(rng.normal(size=50))]
+    p = make_panel({"A": x, "B": x[:3] + [2.0] * 47}, {"A": list(rng.normal(size=50)), "B": x})
+    made = {
+        "m": (ts.series_mean(5), ("close",)), "s": (ts.series_std(5), ("close",)), "c": (ts.series_corr(5), ("close", "volume"))
+    }
+    got = sorted(map(tuple, ts.with_series(p, ["ticker", "date"], made).select("ticker", "date", *made).collect()), key=lambda r: r[:2])
+    c = F.col("close")
+    exact = p.select("ticker", "date", ts.rolling_mean(c, 5), ts.rolling_std(c, 5), ts.rolling_corr_col("close", "volume", 5))
+    assert got == sorted(map(tuple, exact.collect()), key=lambda r: r[:2])
+    assert sum(r[4] is not None for r in got) > 30
