@@ -1,6 +1,7 @@
 """Wide exports, carried signals, IC half-life, conflicting feed bars and landed files."""
 
 import datetime as dt
+import os
 
 import pytest
 
@@ -74,6 +75,28 @@ def test_a_restated_close_replaces_the_first_and_a_missing_one_does_not(spark, t
     assert got == {"A": 8.0, "B": 5.0, "C": None}
 
 
+def test_files_that_have_landed_are_taken_together(spark, tmp_path):
+    day, folder = D(2024, 1, 2), str(tmp_path / "signals.parquet")
+    for value in (1.0, 1.0, 2.0):
+        rows = [("f", day, "A", value), ("f", day, f"B{value}", value)]
+        spark.createDataFrame(rows, SCHEMAS["signals"]).coalesce(1).write.mode("append").parquet(folder)
+    clean = streams.stream_validate_signals(spark, str(tmp_path))
+    assert sorted(r["ticker"] for r in clean.collect()) == ["B1.0", "B2.0"]
+    stats = spark.read.parquet(streams.job_dir(spark, "stream_validate_signals", str(tmp_path)) + "/key_stats")
+    assert [tuple(r) for r in stats.where("ticker = 'A'").select("epoch", "n_rows", "lo", "hi").collect()] == [(0, 3, 1.0, 2.0)]
+
+
+def test_of_files_taken_together_the_later_close_counts(spark, tmp_path):
+    day, folder = D(2024, 1, 2), tmp_path / "prices.parquet"
+    for i, close in enumerate([9.0, 7.0]):
+        before = set(folder.glob("part-*")) if folder.exists() else set()
+        spark.createDataFrame([(day, "A", close)], SCHEMAS["prices"]).coalesce(1).write.mode("append").parquet(str(folder))
+        for part in set(folder.glob("part-*")) - before:
+            os.utime(part, (1_700_000_000 + i, 1_700_000_000 + i))
+    landed = streams._land(spark, str(tmp_path), "prices", str(tmp_path / "job"))
+    assert [r["close"] for r in streams._landed(spark, landed, "prices").collect()] == [7.0]
+
+
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0), (1, 2, 0)])
 def test_rows_of_one_batch_may_arrive_apart(spark, tmp_path, order):
     """The stream ends where a merge of the whole table does, whatever arrives first."""
