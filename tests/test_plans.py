@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from factorlane.operators.correlation import common_universe
+from factorlane.operators.factors import factor_panel
 from factorlane.operators.ic import forward_returns_wide, ic_series
 from factorlane.operators.timeseries import by_ticker
 from factorlane.plans import jobs
@@ -33,6 +34,14 @@ def test_no_task_holds_all_signals_of_a_date(spark, make_panel):
         assert "hashpartitioning(factor#" in plan and "REPARTITION_BY_COL" not in plan
 
 
+def test_ranks_are_taken_before_factors_become_rows(spark, make_panel):
+    panel = make_panel({t: [float(i) for i in range(1, 30)] for t in "ABCDE"})
+    factors = factor_panel(panel)
+    assert "hashpartitioning(factor#" not in _plan(factors)
+    ic = ic_series(factors, forward_returns_wide(panel), panel.select("date", "session").distinct())
+    assert _plan(ic).count("hashpartitioning(factor#") == 1  # signals are ranked for all horizons in one pass
+
+
 def test_report_settings_and_universe_size_take_effect(spark):
     report = jobs.builtin_report(spark, data_dir("sf0.001"), ReportConfig(freq="week", n_buckets=3), n_tickers=12)
     assert report.count() == 10
