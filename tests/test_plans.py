@@ -42,6 +42,16 @@ def test_ranks_are_taken_before_factors_become_rows(spark, make_panel):
     assert _plan(ic).count("hashpartitioning(factor#") == 1  # signals are ranked for all horizons in one pass
 
 
+def test_factors_that_are_read_once_are_not_stored(spark, make_panel, tmp_path):
+    bars = make_panel({t: [float(i) for i in range(1, 30)] for t in "ABC"}, {t: [1.0] * 29 for t in "ABC"})
+    bars.select("date", "ticker", "close").write.parquet(str(tmp_path / "prices.parquet"))
+    bars.select("date", "ticker", "volume").write.parquet(str(tmp_path / "volumes.parquet"))
+    listed = [(i, t) for i, t in enumerate("ABC")]
+    spark.createDataFrame(listed, "position long, ticker string").write.parquet(str(tmp_path / "universe.parquet"))
+    for job in (jobs.common_universe, jobs.factor_correlation, jobs.window_sweep):
+        assert "rank_bollinger" in _plan(job(spark, str(tmp_path)))
+
+
 def test_report_settings_and_universe_size_take_effect(spark):
     report = jobs.builtin_report(spark, data_dir("sf0.001"), ReportConfig(freq="week", n_buckets=3), n_tickers=12)
     assert report.count() == 10
