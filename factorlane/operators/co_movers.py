@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,20 +34,23 @@ def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
 
 
+def _profile(history: pa.Table) -> pa.Table:
+    r = history.sort_by([("date", "ascending"), ("ret", "ascending")])["ret"].to_numpy()
+    centred = r - r.mean()
+    length = np.sqrt(centred @ centred)
+    found = history.select(["ticker"]).slice(0, 1 if r.min() < r.max() and length > 0 else 0)
+    return found.append_column("z", pa.array([centred / length] if len(found) else [], pa.list_(pa.float64())))
+
+
 def return_profiles(returns: DataFrame) -> DataFrame:
     """``(ticker, z)``: each ticker's returns in date order, centred and of length 1; NULL counts as 0.
 
     ``returns`` (date, ticker, ret) has one row for each ticker and session.  Tickers whose
-    returns never change are left out.
+    returns never change are left out.  One ticker's history, bounded by the calendar, is
+    scaled at a time.
     """
-    held = returns.groupBy("ticker").agg(
-        F.sort_array(F.collect_list(F.struct("date", F.coalesce("ret", F.lit(0.0)).alias("ret"))))["ret"].alias("r")
-    )
-    centred = held.where("array_min(r) < array_max(r)").withColumn("mean", _total(F.col("r")) / F.size("r"))
-    centred = centred.withColumn("r", F.transform("r", lambda x: x - F.col("mean")))
-    length = F.sqrt(_total(F.transform("r", lambda x: x * x)))
-    scaled = centred.withColumn("length", length).where("length > 0")
-    return scaled.select("ticker", F.transform("r", lambda x: x / F.col("length")).alias("z"))
+    whole = returns.select("date", "ticker", F.coalesce("ret", F.lit(0.0)).alias("ret"))
+    return whole.groupBy("ticker").applyInArrow(_profile, "ticker string, z array<double>")
 
 
 def band_keys(signs: np.ndarray) -> np.ndarray:

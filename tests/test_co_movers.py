@@ -1,5 +1,8 @@
+import time
+
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from factorlane.operators import co_movers
 
@@ -22,3 +25,15 @@ def test_pairs_match_all_correlations(spark):
     assert all(abs(exact[int(a[1:]), int(b[1:])] - c) < 1e-9 for a, b, c in found.itertuples(index=False))
     assert (found["corr"] < 0).any() and (found["corr"] > 0).any()
     assert co_movers.co_movers(table.limit(0)).count() == 0
+
+
+def test_time_of_profiles_grows_with_the_length_of_a_history(spark):
+    sessions = spark.range(60_000).select(
+        F.date_add(F.lit("1900-01-01").cast("date"), F.col("id").cast("int")).alias("date"),
+        F.lit("T").alias("ticker"), F.sin("id").alias("ret"),
+    )
+    began = time.monotonic()
+    (profile,) = co_movers.return_profiles(sessions).collect()
+    assert time.monotonic() - began < 30
+    returns = np.sin(np.arange(60_000))
+    assert np.allclose(profile["z"], (returns - returns.mean()) / np.linalg.norm(returns - returns.mean()))
