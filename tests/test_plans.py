@@ -5,6 +5,7 @@ from conftest import data_dir
 from factorlane.operators.correlation import common_universe
 from factorlane.operators.factors import factor_panel
 from factorlane.operators.ic import forward_returns_wide, ic_series
+from factorlane.operators.premia import session_premia
 from factorlane.operators.timeseries import by_ticker
 from factorlane.plans import jobs
 from factorlane.plans.report import ReportConfig
@@ -42,14 +43,28 @@ def test_ranks_are_taken_before_factors_become_rows(spark, make_panel):
     assert _plan(ic).count("hashpartitioning(factor#") == 1  # signals are ranked for all horizons in one pass
 
 
-def test_factors_that_are_read_once_are_not_stored(spark, make_panel, tmp_path):
+def _dataset(spark, make_panel, tmp_path):
     bars = make_panel({t: [float(i) for i in range(1, 30)] for t in "ABC"}, {t: [1.0] * 29 for t in "ABC"})
     bars.select("date", "ticker", "close").write.parquet(str(tmp_path / "prices.parquet"))
     bars.select("date", "ticker", "volume").write.parquet(str(tmp_path / "volumes.parquet"))
     listed = [(i, t) for i, t in enumerate("ABC")]
     spark.createDataFrame(listed, "position long, ticker string").write.parquet(str(tmp_path / "universe.parquet"))
+    signals = bars.select(F.lit("f").alias("factor"), "date", "ticker", F.col("close").alias("signal"))
+    signals.write.parquet(str(tmp_path / "signals.parquet"))
+    return str(tmp_path)
+
+
+def test_factors_that_are_read_once_are_not_stored(spark, make_panel, tmp_path):
+    folder = _dataset(spark, make_panel, tmp_path)
     for job in (jobs.common_universe, jobs.factor_correlation, jobs.window_sweep):
-        assert "rank_bollinger" in _plan(job(spark, str(tmp_path)))
+        assert "rank_bollinger" in _plan(job(spark, folder))
+
+
+def test_premia_move_signals_and_returns_once(spark, make_panel):
+    panel = make_panel({t: [float(i) for i in range(1, 30)] for t in "ABCDE"})
+    signals = panel.select(F.lit("a").alias("factor"), "date", "ticker", F.col("close").alias("signal"))
+    returns = panel.select("date", "ticker", F.col("close").alias("fwd_return"))
+    assert _plan(session_premia(signals, returns, ["a"])).count("Exchange hashpartitioning") == 2
 
 
 def test_report_settings_and_universe_size_take_effect(spark):
