@@ -60,6 +60,11 @@ def test_factors_that_are_read_once_are_not_stored(spark, make_panel, tmp_path):
         assert "rank_bollinger" in _plan(job(spark, folder))
 
 
+def test_results_that_are_read_twice_are_computed_once(spark, make_panel, tmp_path):
+    folder = _dataset(spark, make_panel, tmp_path)
+    assert "rank_bollinger" not in _plan(jobs.factor_allocation(spark, folder))
+
+
 def test_premia_move_signals_and_returns_once(spark, make_panel):
     panel = make_panel({t: [float(i) for i in range(1, 30)] for t in "ABCDE"})
     signals = panel.select(F.lit("a").alias("factor"), "date", "ticker", F.col("close").alias("signal"))
