@@ -63,6 +63,7 @@ def test_factors_that_are_read_once_are_not_stored(spark, make_panel, tmp_path):
 def test_results_that_are_read_twice_are_computed_once(spark, make_panel, tmp_path):
     folder = _dataset(spark, make_panel, tmp_path)
     assert "rank_bollinger" not in _plan(jobs.factor_allocation(spark, folder))
+    assert "FlatMapGroupsInArrow" not in _plan(jobs.ic_histogram(spark, folder))
 
 
 def test_premia_move_signals_and_returns_once(spark, make_panel):
