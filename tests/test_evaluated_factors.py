@@ -37,3 +37,8 @@ def test_one_pass_finds_what_the_separate_operators_find(panel):
 def test_correlated_factors_are_not_moved_as_rows(spark, make_panel, tmp_path):
     plan = _plan(jobs.factor_correlation(spark, _dataset(spark, make_panel, tmp_path)))
     assert "hashpartitioning(factor#" not in plan
+
+
+def test_report_does_not_join_stored_factors_with_returns(spark, make_panel, tmp_path, monkeypatch):
+    monkeypatch.delattr(ic_ops, "attach_forward_returns")
+    assert jobs.builtin_report(spark, _dataset(spark, make_panel, tmp_path)).count() == 10
