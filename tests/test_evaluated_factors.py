@@ -42,3 +42,10 @@ def test_correlated_factors_are_not_moved_as_rows(spark, make_panel, tmp_path):
 def test_report_does_not_join_stored_factors_with_returns(spark, make_panel, tmp_path, monkeypatch):
     monkeypatch.delattr(ic_ops, "attach_forward_returns")
     assert jobs.builtin_report(spark, _dataset(spark, make_panel, tmp_path)).count() == 10
+
+
+def test_built_in_factors_are_not_moved_to_leave_out_replaced_ones(spark, make_panel, tmp_path):
+    folder = _dataset(spark, make_panel, tmp_path)
+    panel = jobs.research_panel(spark, folder, pin=True)
+    signals, ics = jobs.all_signals(spark, folder, panel, str(tmp_path / "out"), [1])
+    assert "SortMergeJoin" not in _plan(signals) and ics.count() == 29
