@@ -10,6 +10,7 @@ from factorlane.operators.timeseries import by_ticker
 from factorlane.plans import jobs
 from factorlane.plans.report import ReportConfig
 from factorlane.session import checkpoint_partitioned
+from factorlane.streaming import jobs as stream_jobs
 
 
 def _plan(df):
@@ -78,3 +79,9 @@ def test_report_settings_and_universe_size_take_effect(spark):
     assert report.count() == 10
     series = spark.read.parquet(report.inputFiles()[0].rsplit("/", 2)[0] + "/bucket_returns")
     assert series.select("bucket").distinct().count() == 3
+
+
+def test_landed_bars_are_found_once(spark, make_panel, tmp_path):
+    folder = _dataset(spark, make_panel, tmp_path)
+    bars = stream_jobs._landed(spark, stream_jobs._land(spark, folder, "prices", str(tmp_path / "root")), "prices")
+    assert "Aggregate" not in _plan(bars) and bars.count() == 3 * 29
