@@ -1,7 +1,11 @@
 """Plan-shape checks: work keyed like the data must not shuffle it again."""
+import re
+
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from factorlane.operators import panel
 from factorlane.operators.correlation import common_universe
 from factorlane.operators.factors import factor_panel
 from factorlane.operators.ic import forward_returns_wide, ic_series
@@ -55,6 +59,21 @@ def _dataset(spark, make_panel, tmp_path):
     return str(tmp_path)
 
 
+@pytest.fixture
+def two_partitions(spark):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
+def test_more_tickers_make_more_tasks_not_larger_ones(spark, make_panel, tmp_path, monkeypatch, two_partitions):
+    folder = _dataset(spark, make_panel, tmp_path)
+    monkeypatch.setattr(panel, "TICKERS_PER_TASK", 1)
+    for job in (jobs.running_sum, jobs.ema, jobs.align_calendar, jobs.factor_macd, jobs.pivot_wide):
+        assert re.search(r"hashpartitioning\(ticker#\d+, 3\), REPARTITION_BY_NUM", _plan(job(spark, folder)))
+
+
 def test_factors_that_are_read_once_are_not_stored(spark, make_panel, tmp_path):
     folder = _dataset(spark, make_panel, tmp_path)
     for job in (jobs.common_universe, jobs.factor_correlation, jobs.window_sweep):
