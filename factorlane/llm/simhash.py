@@ -89,7 +89,7 @@ def plan_buckets(sample: np.ndarray, n: int, max_distance: int) -> list[tuple[li
     """Parts (bit positions) and thresholds expected to cost least for ``n`` fingerprints."""
     if max_distance >= 64:
         return [([], 0)]
-    bits = np.unpackbits(sample.astype(">u8").view(np.uint8).reshape(-1, 8), axis=1).astype(float)[:, ::-1]
+    bits = np.unpackbits(sample.astype(">u8").view(np.uint8).reshape(-1, 8), axis=1)[:, ::-1]
     left = np.random.default_rng(1).integers(0, max(1, len(sample)), (2, 200_000))
     differing = bits[left[0]] != bits[left[1]] if len(sample) else np.zeros((0, 64), bool)
     options = []

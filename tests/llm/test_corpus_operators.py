@@ -4,6 +4,7 @@ import io
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -103,6 +104,16 @@ def test_thresholds_cover_the_distance_at_least_cost():
     assert simhash.choose_thresholds([[1, 5, 9, 99], [1, 5, 9, 99], [50, 60, 70, 99]], 3) == (10, [0, 2, -1])
 
 
+def test_planning_buckets_takes_little_memory():
+    sample = np.random.default_rng(2).integers(0, 1 << 63, simhash.SAMPLE, np.uint64)
+    tracemalloc.start()
+    try:
+        assert simhash.plan_buckets(sample, 10**6, simhash.MAX_DISTANCE)
+        assert tracemalloc.get_traced_memory()[1] < 80e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     texts = [f"text {i // 3}" for i in range(90)] + ["hot"] * 60 + [f"single {i}" for i in range(200)] + [None, ""]
     rows = sharding.assign_shards(documents(spark, texts), 7).collect()
