@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from factorlane.operators import panel
+from factorlane.operators import panel, ranks
 from factorlane.operators.correlation import common_universe
 from factorlane.operators.factors import factor_panel
 from factorlane.operators.ic import forward_returns_wide, ic_series
@@ -74,6 +74,14 @@ def test_more_tickers_make_more_tasks_not_larger_ones(spark, make_panel, tmp_pat
         assert re.search(r"hashpartitioning\(ticker#\d+, 3\), REPARTITION_BY_NUM", _plan(job(spark, folder)))
 
 
+def test_more_signals_make_more_tasks_not_larger_ones(spark, make_panel, tmp_path, monkeypatch, two_partitions):
+    folder = _dataset(spark, make_panel, tmp_path)
+    monkeypatch.setattr(ranks, "ROWS_PER_TASK", 3)
+    ranked = _plan(jobs.cross_rank(spark, folder))
+    assert re.search(r"hashpartitioning\(factor#\d+, date#\d+, 29\), REPARTITION_BY_NUM", ranked)
+    assert ranked.count("Exchange") == 1
+
+
 def test_factors_that_are_read_once_are_not_stored(spark, make_panel, tmp_path):
     folder = _dataset(spark, make_panel, tmp_path)
     for job in (jobs.common_universe, jobs.factor_correlation, jobs.window_sweep):
