portfolio_backtest: move the prices once

Symptom: portfolio_backtest shuffled about nine times as many bytes as it read.
Evidence: the forward-filled prices were shuffled seven times, and every name of every held session twice, to meet the prices by date and ticker.
Fix: trades use prices of rebalance dates only and are stored once; all other prices are shuffled once, marked with the last rebalance date, and growth is added up where they meet the purchases.
Effect: at 1 GB of input CPU 2224 -> 1203 s, shuffle 9.98 -> 3.61 GB, spill 0.00 -> 0.07 GB, read 2.47 -> 2.47 GB, longest task 11 -> 21 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 11837 -> 4594 s, shuffle 59.46 -> 21.41 GB, spill 1.52 -> 0.99 GB, read 14.79 -> 14.79 GB, longest task 40 -> 30 s, peak JVM execution memory of a task 846 -> 866 MB; with hot keys, at 1 GB of input CPU 2294 -> 1002 s, shuffle 9.98 -> 3.60 GB, spill 0.07 -> 0.00 GB, read 2.47 -> 2.47 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -6,6 +6,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorlane.operators.timeseries import to_date
+from factorlane.session import ensure_checkpoint_dir
+
+
+def purchases(top: DataFrame, starts: DataFrame, prices: DataFrame) -> DataFrame:
+    """``(factor, start, end, ticker, paid, grown, n_names)``: what each factor buys at ``start``, for which
+    price, and what a unit of it has become at ``end``, the factor's next rebalance (NULL if none)."""
+    days = top.select(F.col("rebalance_date").alias("date")).distinct()  # at most one a session
+    quotes = prices.join(F.broadcast(days), "date", "left_semi")
+    return (
+        top.select("factor", F.col("rebalance_date").alias("start"), "ticker")
+        .join(starts.select("factor", "start", "end"), ["factor", "start"])
+        .join(quotes.select(F.col("date").alias("start"), "ticker", F.col("price").alias("paid")), ["start", "ticker"])
+        .join(quotes.select(F.col("date").alias("end"), "ticker", F.col("price").alias("sold_for")), ["end", "ticker"], "left")
+        .select(
+            "factor", "start", "end", "ticker", "paid", (F.col("sold_for") / F.col("paid")).alias("grown"),
+            F.count("*").over(Window.partitionBy("factor", "start")).alias("n_names"),
+        )
+    )
 
 
 def portfolio_backtest(
@@ -20,63 +38,73 @@ def portfolio_backtest(
 
     Costs are a share of the value, so a portfolio's value is a running product over its
     rebalances times the growth since the last one: no session has to wait for another.
+
+    Trades need prices of rebalance dates only.  All other prices are moved once, marked with the
+    last date on which any factor trades: purchases meet them by ticker and this date, and growth is
+    added up where they meet.
     """
     price = F.last(F.when(F.col("close") > 0, F.col("close")), ignorenulls=True).over(to_date())
     prices = bars.select("date", "ticker", price.alias("price")).where("price is not null")
     # one row a session
-    sessions = calendar.select(
-        "date", F.row_number().over(Window.orderBy("date")).alias("no"), F.count("*").over(Window.partitionBy()).alias("n")
+    days = top.select(F.col("rebalance_date").alias("date"), F.col("rebalance_date").alias("trades")).distinct()
+    in_order = Window.orderBy("date")
+    sessions = calendar.join(F.broadcast(days), "date", "left").select(
+        "date",
+        F.row_number().over(in_order).alias("no"),
+        F.count("*").over(Window.partitionBy()).alias("n"),
+        F.last("trades", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1)).alias("since"),
     )
     by_factor = Window.partitionBy("factor").orderBy("start")
-
-    bought = (
-        top.select("factor", F.col("rebalance_date").alias("start"), "ticker")
-        .join(prices.select(F.col("date").alias("start"), "ticker", F.col("price").alias("paid")), ["start", "ticker"])
-        .withColumn("n_names", F.count("*").over(Window.partitionBy("factor", "start")))
-    )
     starts = (
         top.select("factor", F.col("rebalance_date").alias("start")).distinct()
-        .join(F.broadcast(sessions.withColumnRenamed("date", "start")), "start")
+        .join(F.broadcast(sessions.select(F.col("date").alias("start"), "no", "n")), "start")
+        .withColumn("end", F.lead("start").over(by_factor))
+        .withColumn("last", F.coalesce(F.lead("no").over(by_factor) - 1, F.col("n").cast("int")))
     )
-    # each period runs to the next rebalance, that session included
     held = (
-        starts.withColumn("next", F.lead("no").over(by_factor))
-        .withColumn("at", F.explode(F.sequence("no", F.coalesce("next", F.col("n").cast("int")))))
-        .select("factor", "start", "at", F.col("at").eqNullSafe(F.col("next")).alias("sold"))
-        .join(F.broadcast(sessions.select("date", F.col("no").alias("at"))), "at").drop("at")
+        starts.select("factor", "start", F.explode(F.sequence("no", "last")).alias("no"))
+        .join(F.broadcast(sessions.select("date", "no", "since")), "no").drop("no")
     )
 
-    worth = (
-        bought.join(held, ["factor", "start"]).join(prices, ["date", "ticker"])
-        .select("factor", "start", "date", "sold", "ticker", "n_names", (F.col("price") / F.col("paid")).alias("grown"))
+    ensure_checkpoint_dir(top.sparkSession)
+    bought = purchases(top, starts, prices).checkpoint()
+
+    # a factor that skips dates on which others trade keeps its names over several of them
+    kept = held.where("date > start").select("factor", "start", "since").distinct()
+    growth = (
+        bought.select("factor", "start", "ticker", "paid").join(kept, ["factor", "start"])
+        .join(prices.join(F.broadcast(sessions.select("date", "since")), "date"), ["since", "ticker"])
+        .groupBy("factor", "start", "date").agg(F.avg(F.col("price") / F.col("paid")).alias("growth"))
     )
-    growth = worth.groupBy("factor", "start", "date").agg(F.avg("grown").alias("growth"), F.first("n_names").alias("n_names"))
-    path = held.join(growth, ["factor", "start", "date"], "left").na.fill({"growth": 1.0, "n_names": 0})
 
-    share = F.col("grown") / F.sum("grown").over(Window.partitionBy("factor", "start", "date"))
-    changes = bought.select("factor", F.col("start").alias("date"), "ticker", (1 / F.col("n_names")).alias("w")).unionByName(
-        worth.where("sold").select("factor", "date", "ticker", (-share).alias("w"))
+    sold = bought.where("end is not null")
+    share = F.col("grown") / F.sum("grown").over(Window.partitionBy("factor", "start"))
+    changes = bought.select("factor", "start", "ticker", (1 / F.col("n_names")).alias("w")).unionByName(
+        sold.select("factor", F.col("end").alias("start"), "ticker", (-share).alias("w"))
     )
     traded = (
-        changes.groupBy("factor", "date", "ticker").agg(F.abs(F.sum("w")).alias("w"))
-        .groupBy("factor", "date").agg(F.sum("w").alias("traded"))
-        .withColumnRenamed("date", "start")
+        changes.groupBy("factor", "start", "ticker").agg(F.abs(F.sum("w")).alias("w"))
+        .groupBy("factor", "start").agg(F.sum("w").alias("traded"))
     )
+    names = bought.groupBy("factor", "start").agg(F.first("n_names").alias("n_names"))
+    arrived = sold.groupBy("factor", F.col("end").alias("start")).agg(F.avg("grown").alias("before"))
     rate = (tcost_bps + slippage_bps) / 10_000
-    arrived = path.where("sold").select("factor", F.col("date").alias("start"), F.col("growth").alias("before"))
     steps = (
-        starts.join(traded, ["factor", "start"], "left").join(arrived, ["factor", "start"], "left")
-        .na.fill({"traded": 0.0, "before": 1.0})
+        starts.select("factor", "start")
+        .join(traded, ["factor", "start"], "left").join(names, ["factor", "start"], "left").join(arrived, ["factor", "start"], "left")
+        .na.fill({"traded": 0.0, "n_names": 0, "before": 1.0})
         .withColumn("invested", F.product(F.col("before") * (1 - F.col("traded") * rate)).over(by_factor))
-        .select("factor", "start", "traded", "invested")
     )
     first_day = F.col("date") == F.col("start")
-    paid = F.col("invested") * F.col("traded") * rate / (1 - F.col("traded") * rate)
-    return path.where("not sold").join(steps, ["factor", "start"]).select(
-        "factor",
-        "date",
-        (F.col("invested") * F.col("growth")).alias("value"),
-        F.when(first_day, F.col("traded")).otherwise(0.0).alias("traded"),
-        F.when(first_day, paid).otherwise(0.0).alias("cost"),
-        "n_names",
+    fee = F.col("invested") * F.col("traded") * rate / (1 - F.col("traded") * rate)
+    return (
+        held.join(growth, ["factor", "start", "date"], "left").na.fill({"growth": 1.0}).join(steps, ["factor", "start"])
+        .select(
+            "factor",
+            "date",
+            (F.col("invested") * F.col("growth")).alias("value"),
+            F.when(first_day, F.col("traded")).otherwise(0.0).alias("traded"),
+            F.when(first_day, fee).otherwise(0.0).alias("cost"),
+            "n_names",
+        )
     )

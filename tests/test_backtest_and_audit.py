@@ -47,6 +47,19 @@ def test_backtest_equals_a_session_by_session_run(spark, make_panel):
         assert tuple(r)[2:] == pytest.approx(expected[r["factor"], r["date"]], abs=1e-12)
 
 
+def test_backtest_moves_the_prices_once(spark, make_panel):
+    bars = make_panel({t: [float(i) for i in range(1, 30)] for t in "ABC"})
+    d = weekdays(29)
+    top = spark.createDataFrame([("f", d[k], t) for k in (2, 9) for t in "AAB"], "factor string, rebalance_date date, ticker string")
+    found = portfolio_backtest(top, bars, bars.select("date").distinct())
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("AS price#") == 1
+    # a name that is listed twice counts twice
+    assert {r["n_names"] for r in found.collect()} == {3}
+    none = portfolio_backtest(top.limit(0), bars, bars.select("date").distinct())
+    assert none.count() == 0
+
+
 def test_legs_pay_for_the_names_they_replace(spark):
     d = weekdays(4)
     legs = {d[0]: {2: "AB", 1: "YZ"}, d[2]: {2: "BC", 1: "YZ"}}
